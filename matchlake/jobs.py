@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans import analytics, catalogs, documents, players
+from matchlake.plans import (analytics, approx, catalogs, documents, graphs, history, loads, models, players,
+                             quality, sequences, teams)
 from matchlake.plans.landing import Landing
-from matchlake.session import as_of_date
+from matchlake.schemas import TABLES
+from matchlake.session import as_of_date, run_folder
+from matchlake.sources.landed import input_path
+from matchlake.sources.store import TableStore
 
 
 # Match documents and tables built from them.
@@ -209,3 +213,316 @@ def participant_star(spark: SparkSession, root: str) -> DataFrame:
 def participant_loadout(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return analytics.participant_loadout(documents.owned_item_rows(land.winners), land.items)
+
+
+# Work selection against history listings.
+
+def _known(land: Landing) -> DataFrame:
+    return players.known_matches(land.facts)
+
+
+def _written(store: TableStore, name: str, schema: str) -> DataFrame:
+    return store.read(name, schema)
+
+
+WORKLIST = "puuid string, matchid string, rank int"
+PAGED_WORKLIST = "puuid string, matchid string, rank int, page int"
+
+
+def sync_recent_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Lists unseen ids among each stale player's 20 newest and stamps those players.
+
+    Writes the worklist, then the stamped players, under a new run folder.
+    """
+    land = Landing(spark, root)
+    work, stamped = history.sync_recent_matches(land.table("player_state"), land.table("match_history"),
+                                                _known(land), as_of_date(spark))
+    store = TableStore(spark, run_folder(spark, "sync_recent_matches"))
+    store.replace("worklist", work.select("puuid", "matchid", "rank"))
+    store.replace("players", stamped)
+    return _written(store, "worklist", WORKLIST)
+
+
+def backfill_tracked_players(spark: SparkSession, root: str) -> DataFrame:
+    """Pages the resolved seeds' histories until caught up; marks them tracked and stamped."""
+    land = Landing(spark, root)
+    resolved = players.resolve_seed_accounts(land.table("seed_accounts"), land.table("accounts"))
+    work, updated = history.backfill_tracked_players(resolved, land.table("player_state"),
+                                                     land.table("match_history"), _known(land), as_of_date(spark))
+    store = TableStore(spark, run_folder(spark, "backfill_tracked_players"))
+    store.replace("worklist", work)
+    store.replace("players", updated)
+    return _written(store, "worklist", PAGED_WORKLIST)
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return history.history_gaps(history.paged_history(land.table("match_history"), _known(land)))
+
+
+def unseen_history_matches(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return history.unseen_history_matches(land.table("match_history"), _known(land))
+
+
+def tracked_player_coverage(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return history.tracked_player_coverage(land.table("player_state"), land.table("match_history"), _known(land))
+
+
+def expand_player_frontier(spark: SparkSession, root: str, rounds: int = 50, k: int = 1) -> DataFrame:
+    """Rounds of picking stale players and listing their new matches; writes players and the list."""
+    land = Landing(spark, root)
+    listed, final_players = history.expand_player_frontier(
+        land.table("player_state"), land.table("match_history"), _known(land), land.matches.select("matchid"),
+        land.facts.select("puuid", "matchid"), as_of_date(spark), rounds=rounds, k=k)
+    store = TableStore(spark, run_folder(spark, "expand_player_frontier"))
+    store.replace("worklist", listed)
+    store.replace("players", final_players)
+    return _written(store, "worklist", "round int, puuid string, matchid string, rank int")
+
+
+# Loads into warehouse tables.
+
+def _match_load(spark: SparkSession, land: Landing, store: TableStore, with_players: bool = True) -> None:
+    if with_players:
+        store.replace("players", loads.stored_players(land.table("player_state")))
+    loads.load_match_batch(store, land.table("match_docs"))
+
+
+def load_match_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every landed document over the stored players; row counts of the written tables."""
+    land = Landing(spark, root)
+    store = TableStore(spark, run_folder(spark, "load_match_batch"))
+    _match_load(spark, land, store)
+    return loads.table_counts(store, loads.MATCH_TABLES)
+
+
+def _catalog_tables(land: Landing, column: str) -> dict[str, DataFrame]:
+    tables = loads.catalog_build_tables(land.table, land.current_version, column)
+    tables["queue_ids"] = (catalogs.previous_queue_table(land.table("queue_catalog")) if column == "previous"
+                           else land.queues)
+    return tables
+
+
+def refresh_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the current build's catalogs over the tables built from the previous build."""
+    land = Landing(spark, root)
+    store = TableStore(spark, run_folder(spark, "refresh_catalogs"))
+    for name, df in _catalog_tables(land, "previous").items():
+        store.replace(name, df)
+    stored = {n: store.read(n) for n in loads.CATALOG_TABLES}
+    for name, df in loads.merge_catalogs(stored, _catalog_tables(land, "version")).items():
+        store.replace(name, df)
+    return loads.table_counts(store, loads.CATALOG_TABLES)
+
+
+def _rebuilt(spark: SparkSession, land: Landing, job: str) -> TableStore:
+    store = TableStore(spark, run_folder(spark, job))
+    loads.create_empty_tables(store)
+    stored = {n: store.read(n) for n in loads.CATALOG_TABLES}
+    for name, df in loads.merge_catalogs(stored, _catalog_tables(land, "version")).items():
+        store.replace(name, df)
+    _match_load(spark, land, store, with_players=False)
+    return store
+
+
+def rebuild_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Recreates the nine tables empty and loads every landed input; row counts per table."""
+    store = _rebuilt(spark, Landing(spark, root), "rebuild_star_schema")
+    return loads.table_counts(store, list(TABLES))
+
+
+def _built_tables(spark: SparkSession, root: str, job: str) -> dict[str, DataFrame]:
+    store = _rebuilt(spark, Landing(spark, root), job)
+    return {n: loads.public_columns(store.read(n)) for n in TABLES}
+
+
+def preview_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview_tables(_built_tables(spark, root, "preview_tables"))
+
+
+def width_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.width_violations(_built_tables(spark, root, "width_violations"))
+
+
+def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    store = TableStore(spark, run_folder(spark, "foreign_key_violations"))
+    stored = {n: store.read(n) for n in loads.CATALOG_TABLES}
+    for name, df in loads.merge_catalogs(stored, _catalog_tables(land, "version")).items():
+        store.replace(name, df)
+    _match_load(spark, land, store)
+    t = {n: loads.public_columns(store.read(n)) for n in TABLES}
+    return quality.foreign_key_violations(t, t["matches"])
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key checks over tables built from raw rows, before any deduplication."""
+    land = Landing(spark, root)
+    occ = documents.player_occurrences(land.valid)
+    current = land.current_version
+    champs = catalogs.champion_entries(land.table("champion_catalog").join(
+        F.broadcast(current.select("version")), "version", "left_semi"))
+    items = catalogs.item_entries(land.table("item_catalog").join(
+        F.broadcast(current.select("version")), "version", "left_semi"))
+    raw_facts = occ.select(F.concat("puuid", "matchid").alias("participantid"))
+    tables = {
+        "players": land.table("player_state").select("puuid").unionByName(occ.select("puuid")),
+        "matches": land.valid.select("matchid"),
+        "match_participants": raw_facts,
+        "champions": champs.select(F.col("id").alias("championid")),
+        "items": items.select(F.col("id").alias("itemid")),
+        "queue_ids": catalogs.queue_feed_rows(land.table("queue_catalog")).select("queueid"),
+    }
+    return quality.primary_key_violations(tables)
+
+
+def export_to_sql_database(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Writes the four match tables to a SQL database over JDBC and reads their counts back.
+
+    Without ``url`` an in-process Derby database is used, which no other process sees.
+    """
+    from matchlake.sources import jdbc
+
+    land = Landing(spark, root)
+    store = TableStore(spark, run_folder(spark, "export_to_sql_database"))
+    _match_load(spark, land, store)
+    tables = {n: loads.public_columns(store.read(n)) for n in
+              ("players", "matches", "match_participants", "participant_items")}
+    return jdbc.round_trip(spark, tables, url)
+
+
+def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run: refresh catalogs, back-fill the seeds, then 50 frontier rounds.
+
+    Returns one row per step and written table with its row count.
+    """
+    rows = []
+    for step, job in (("refresh_catalogs", refresh_catalogs),):
+        for r in job(spark, root).collect():
+            rows.append((step, r["table_name"], r["row_count"]))
+    rows.append(("backfill_tracked_players", "worklist", backfill_tracked_players(spark, root).count()))
+    rows.append(("expand_player_frontier", "worklist", expand_player_frontier(spark, root).count()))
+    return spark.createDataFrame(rows, "step string, table_name string, row_count bigint")
+
+
+# Streams.
+
+def _stream_root(spark: SparkSession, job: str) -> tuple[TableStore, str]:
+    folder = run_folder(spark, job)
+    return TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the landed documents into the four match tables; row counts after all input."""
+    from matchlake.streaming import ingest
+
+    land = Landing(spark, root)
+    store, ckpt = _stream_root(spark, "incremental_ingest")
+    ingest.incremental_ingest(spark, input_path(root, "match_docs"), store, ckpt, land.table("player_state"))
+    return loads.table_counts(store, loads.MATCH_TABLES)
+
+
+def hourly_match_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from matchlake.streaming import ingest
+
+    Landing(spark, root)
+    store, ckpt = _stream_root(spark, "hourly_match_counts_stream")
+    ingest.hourly_match_counts_stream(spark, input_path(root, "match_docs"), store, ckpt)
+    return store.read("hourly_match_counts", "hour timestamp, queueid string, matches bigint")
+
+
+def live_champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
+    from matchlake.streaming import ingest
+
+    Landing(spark, root)
+    store, ckpt = _stream_root(spark, "live_champion_pick_rates")
+    ingest.live_champion_pick_rates(spark, input_path(root, "match_docs"), store, ckpt)
+    return store.read("live_champion_picks", "hour timestamp, championid int, picks bigint, wins bigint")
+
+
+def streaming_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from matchlake.streaming import ingest
+
+    Landing(spark, root)
+    store, ckpt = _stream_root(spark, "streaming_reject_monitor")
+    ingest.streaming_reject_monitor(spark, input_path(root, "match_docs"), store, ckpt)
+    return ingest.rejects_per_hour(store.read("quarantine", "doc_seq bigint, reason string, body string, landed_at timestamp"))
+
+
+# Sequences, teams, graphs, estimates and models.
+
+def win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.win_streaks(Landing(spark, root).fact_rows)
+
+
+def player_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.player_sessions(Landing(spark, root).fact_rows)
+
+
+def player_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return sequences.player_name_changes(documents.player_occurrences(land.valid))
+
+
+def anomalous_performances(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.anomalous_performances(Landing(spark, root).fact_rows)
+
+
+def frequent_duos(spark: SparkSession, root: str) -> DataFrame:
+    return teams.frequent_duos(Landing(spark, root).fact_rows)
+
+
+def champion_synergy(spark: SparkSession, root: str) -> DataFrame:
+    return teams.champion_synergy(Landing(spark, root).fact_rows)
+
+
+def champion_matchups(spark: SparkSession, root: str) -> DataFrame:
+    return teams.champion_matchups(Landing(spark, root).fact_rows)
+
+
+def player_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.player_components(Landing(spark, root).facts)
+
+
+def seed_distance(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    sources = land.table("player_state").filter(F.col("track_history")).select("puuid")
+    return graphs.seed_distance(land.facts, sources)
+
+
+def player_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.player_influence_rank(Landing(spark, root).facts)
+
+
+def approx_distinct_players_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_players_per_day(Landing(spark, root).fact_rows)
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_duration_quantiles(Landing(spark, root).matches)
+
+
+def approx_top_champions(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_champions(Landing(spark, root).fact_rows)
+
+
+def approx_kda_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_kda_percentiles(Landing(spark, root).fact_rows)
+
+
+def win_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.win_prediction_model(Landing(spark, root).fact_rows)
+
+
+def draft_win_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.draft_win_model(Landing(spark, root).fact_rows)
+
+
+def playstyle_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.playstyle_clusters(Landing(spark, root).fact_rows)
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_risk_model(Landing(spark, root).fact_rows)
