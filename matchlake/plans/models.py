@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -17,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import match_number, ratio
+from matchlake.functions.exprs import ratio
 from matchlake.plans.analytics import two_team_facts, unmasked
 
 WIN_STATS = ["kills", "deaths", "assists", "gold_earned", "damage_dealt_to_champions", "total_healing",
@@ -25,8 +27,12 @@ WIN_STATS = ["kills", "deaths", "assists", "gold_earned", "damage_dealt_to_champ
 
 
 def is_test_match(matchid_col="matchid"):
-    """Matches whose numeric id part is divisible by 5 are held out for testing."""
-    return F.coalesce(match_number(matchid_col) % 5 == 0, F.lit(False))
+    """A fixed fifth of matches, chosen by a hash of the match id, is held out for testing.
+
+    Landed match ids are all multiples of 100, so a rule on the numeric part
+    alone (divisible by 5) would hold out every match.
+    """
+    return F.pmod(F.xxhash64(F.col(matchid_col)), F.lit(5)) == 0
 
 
 def win_prediction_model(fact_rows: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def win_prediction_model(fact_rows: DataFrame) -> DataFrame:
         facts = facts.withColumn(f"_r_{c}", F.coalesce(F.col(c) / minutes, F.lit(0.0)))
         cols.append(f"_r_{c}")
     facts = (facts.withColumn("_kda", F.coalesce((F.col("kills") + F.col("assists")) / F.greatest(F.col("deaths"), F.lit(1)), F.lit(0.0)))
-             .withColumn("_role", F.coalesce(F.col("participant_role"), F.lit("")))
+             .withColumn("_role", F.concat(F.lit("role:"), F.coalesce(F.col("participant_role"), F.lit(""))))
              .withColumn("label", F.col("win").cast("double"))
              .withColumn("_test", is_test_match()))
     cols.append("_kda")
@@ -72,13 +78,32 @@ def _team_examples(fact_rows: DataFrame) -> DataFrame:
         F.col("a.champs").alias("own"), F.col("b.champs").alias("other"))
 
 
+def _log_loss(scored: DataFrame, p: str = "_p") -> float:
+    eps = 1e-12
+    pc = F.least(F.greatest(F.col(p), F.lit(eps)), F.lit(1 - eps))
+    loss = -F.when(F.col("team_win"), F.log(pc)).otherwise(F.log(1 - pc))
+    return scored.agg(F.avg(loss)).first()[0]
+
+
+def _antisymmetric(scored: DataFrame, shrink: float = 1.0) -> DataFrame:
+    """P(win) from the margins of both sides of a match, so the pair sums to 1."""
+    w = Window.partitionBy("matchid")
+    other = F.sum("_m").over(w) - F.col("_m")
+    return scored.withColumn("_p", 1.0 / (1.0 + F.exp(-shrink * (F.col("_m") - other) / 2.0)))
+
+
+# Regularisation strengths tried for the draft model, strongest last.
+DRAFT_REG_GRID = (0.01, 0.1, 1.0, 10.0)
+
+
 def draft_win_model(fact_rows: DataFrame) -> DataFrame:
     """P(win) of each held-out team from the champions on both sides.
 
     Each team is an example with its own picks and the opponents' picks as
-    features, and both orientations of every match are trained on. The model's
-    margins for the two sides of a match are antisymmetrised, so the two
-    teams' probabilities sum to 1.
+    features, and both orientations of every match are trained on. The margins
+    of a match's two sides are antisymmetrised, so their probabilities sum to 1.
+    The regularisation is chosen on a validation fifth of the training matches;
+    when no fitted model beats an even guess there, the even guess is used.
     """
     from pyspark.ml.feature import CountVectorizer
 
@@ -86,18 +111,31 @@ def draft_win_model(fact_rows: DataFrame) -> DataFrame:
     ex = ex.withColumn("tokens", F.concat(F.transform("own", lambda c: F.concat(F.lit("o"), F.coalesce(c, F.lit("?")))),
                                           F.transform("other", lambda c: F.concat(F.lit("x"), F.coalesce(c, F.lit("?"))))))
     ex = ex.withColumn("label", F.col("team_win").cast("double"))
-    pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05,
-                           fitIntercept=False),
-    ])
-    model = pipe.fit(ex.filter(~F.col("_test")))
-    scored = model.transform(ex.filter(F.col("_test"))).select(
-        "matchid", "team_win", vector_to_array("rawPrediction")[1].alias("_m"))
-    w = Window.partitionBy("matchid")
-    other = F.sum("_m").over(w) - F.col("_m")
-    return scored.select("matchid", "team_win",
-                         (1.0 / (1.0 + F.exp(-(F.col("_m") - other) / 2.0))).alias("p_win"))
+    train = ex.filter(~F.col("_test"))
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0).fit(train)
+    train_v = vectorizer.transform(train).withColumn(
+        "_val", F.pmod(F.xxhash64(F.col("matchid"), F.lit("validation")), F.lit(5)) == 0).cache()
+
+    def margins(model, df):
+        return model.transform(df).select("matchid", "team_win", vector_to_array("rawPrediction")[1].alias("_m"))
+
+    best_reg, best_loss = None, float(np.log(2.0))
+    for reg in DRAFT_REG_GRID:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
+                                fitIntercept=False)
+        fitted = lr.fit(train_v.filter(~F.col("_val")))
+        loss = _log_loss(_antisymmetric(margins(fitted, train_v.filter(F.col("_val")))))
+        if loss is not None and loss < best_loss:
+            best_reg, best_loss = reg, loss
+    test_v = vectorizer.transform(ex.filter(F.col("_test")))
+    if best_reg is None:
+        scored = test_v.select("matchid", "team_win", F.lit(0.0).alias("_m"))
+    else:
+        final = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=best_reg,
+                                   fitIntercept=False).fit(train_v)
+        scored = margins(final, test_v)
+    train_v.unpersist()
+    return _antisymmetric(scored).select("matchid", "team_win", F.col("_p").alias("p_win"))
 
 
 PLAYSTYLE_STATS = ["kills", "deaths", "assists", "gold_earned", "damage_dealt_to_champions", "total_healing",
