@@ -22,11 +22,15 @@ def _c(c: str | Column) -> Column:
 
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                   out: str = "seq", value: str | Column | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  checkpoint=lambda d: d.checkpoint(eager=True)) -> DataFrame:
     """Adds ``out``: the running count (or sum of ``value``) within the group, inclusive.
 
     ``order_cols`` must order rows within a group totally (add tie-breakers), so
     that the result is deterministic. Counts start at 1.
+
+    The slices are sampled from the data, so the locally numbered rows are
+    checkpointed once: the totals and the final join then read the same slices.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,10 +40,9 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     ranged = (df.withColumn("_val", val)
               .repartitionByRange(n, *groups, *orders)
               .withColumn("_slice", F.spark_partition_id()))
-    # Sort expressions carry their direction; strip it for the window's ordering.
     local_w = (Window.partitionBy("_slice", *group_cols).orderBy(*orders)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum("_val").over(local_w))
+    local = checkpoint(ranged.withColumn("_local", F.sum("_val").over(local_w)))
     totals = local.groupBy("_slice", *group_cols).agg(F.sum("_val").alias("_total"))
     off_w = (Window.partitionBy(*group_cols).orderBy("_slice")
              .rowsBetween(Window.unboundedPreceding, -1))

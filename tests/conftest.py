@@ -23,3 +23,10 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return data_dir()
+
+
+@pytest.fixture
+def scratch() -> Path:
+    """A new folder for one test; tests never delete folders."""
+    import tempfile
+    return Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
