@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+REPO = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, REPO)
+# Python workers need the package too; they inherit this environment.
+os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + [x for x in os.environ.get("PYTHONPATH", "").split(os.pathsep) if x])
 
 from matchlake.session import build_session
 
