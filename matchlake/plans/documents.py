@@ -42,7 +42,9 @@ def _reason(doc: Column, body: Column) -> Column:
 def parse_match_docs(match_docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed), ``reason`` (null when valid) and ``matchid`` to landed rows."""
     doc = F.from_json("body", MATCH_DOC_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    parsed = match_docs.select("doc_seq", "landed_at", "body", doc.alias("doc"))
+    # The one-element explode makes the parsed struct a generator output, so the
+    # optimizer cannot inline from_json into filters and parse a body twice.
+    parsed = match_docs.select("doc_seq", "landed_at", "body", F.explode(F.array(doc)).alias("doc"))
     info = F.col("doc.info")
     return parsed.select(
         "doc_seq", "landed_at", "body", "doc",
