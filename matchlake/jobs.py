@@ -16,7 +16,7 @@ from matchlake.plans import (analytics, approx, catalogs, documents, graphs, his
 from matchlake.plans.landing import Landing
 from matchlake.schemas import TABLES
 from matchlake.session import as_of_date, run_folder
-from matchlake.sources.landed import input_path
+from matchlake.sources.landed import input_path, spread
 from matchlake.sources.store import TableStore
 
 
@@ -287,7 +287,7 @@ def expand_player_frontier(spark: SparkSession, root: str, rounds: int = 50, k:
 def _match_load(spark: SparkSession, land: Landing, store: TableStore, with_players: bool = True) -> None:
     if with_players:
         store.replace("players", loads.stored_players(land.table("player_state")))
-    loads.load_match_batch(store, land.table("match_docs"))
+    loads.load_match_batch(store, spread(land.table("match_docs")))
 
 
 def load_match_batch(spark: SparkSession, root: str) -> DataFrame:

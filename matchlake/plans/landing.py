@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans import catalogs, documents
 from matchlake.session import prepare_session
-from matchlake.sources.landed import read_input
+from matchlake.sources.landed import read_input, spread
 
 
 class Landing:
@@ -27,7 +27,7 @@ class Landing:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return documents.parse_match_docs(self.table("match_docs"))
+        return documents.parse_match_docs(spread(self.table("match_docs")))
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -12,3 +12,16 @@ def input_path(root: str, name: str) -> str:
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table, e.g. ``match_docs`` or ``player_state``, under ``root``."""
     return spark.read.parquet(input_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over the cluster's cores when the scan gives fewer partitions.
+
+    Landed documents are parsed right after the scan; a table stored as a few
+    unsplittable row groups would otherwise be parsed by a few tasks. Large
+    inputs already scan into many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
