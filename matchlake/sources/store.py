@@ -53,7 +53,7 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._segments(name))
 
-    def read(self, name: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The table as of its latest committed segments (only those numbered below ``before``)."""
         segs = [s for s in self._segments(name) if before is None or s[0] < before]
         last_base = max((i for i, s in enumerate(segs) if s[1] == "base"), default=0)
@@ -92,3 +92,21 @@ class TableStore:
 
     def count(self, name: str) -> int:
         return self.read(name).count()
+
+    def live_segments(self, name: str, before: int | None = None) -> int:
+        """Segments a read would open: the latest base and the deltas after it."""
+        segs = [s for s in self._segments(name) if before is None or s[0] < before]
+        last_base = max((i for i, s in enumerate(segs) if s[1] == "base"), default=0)
+        return len(segs) - last_base
+
+    def compact(self, name: str, schema: T.StructType | str | None = None, number: int | None = None,
+                max_segments: int = 32) -> None:
+        """Rewrites a table as one base when reads would open more than ``max_segments``.
+
+        With ``number`` the base is numbered just below it and holds everything
+        before it, so a numbered batch can compact before it appends.
+        """
+        before = None if number is None else number - 1
+        if self.live_segments(name, before) <= max_segments:
+            return
+        self.replace(name, self.read(name, schema, before=before), before)
