@@ -25,7 +25,7 @@ def frame(spark, bodies, start=1):
     return spark.createDataFrame(rows, "doc_seq bigint, landed_at timestamp, body string")
 
 
-def reference_docs():
+def sample_docs():
     """Four documents in arrival order: a classic match, a masked one, an empty info, a null info."""
     first = match(1, [participant("a", "New", items=(1001, 0, 1001, 0, 0, 0, 1002))], queue=710,
                   created=1700000900000)

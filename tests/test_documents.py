@@ -1,6 +1,6 @@
 from matchlake.plans import documents
 
-from docs import frame, match, participant, reference_docs
+from docs import frame, match, participant, sample_docs
 
 
 def _load(spark, bodies):
@@ -9,8 +9,8 @@ def _load(spark, bodies):
     return parsed, winners
 
 
-def test_reference_documents(spark):
-    parsed, winners = _load(spark, reference_docs())
+def test_sample_documents(spark):
+    parsed, winners = _load(spark, sample_docs())
     matches = sorted(tuple(r) for r in documents.match_rows(winners).collect())
     assert matches == [("NA1_1", 1700000900000, 1800.0, "710", "14.1"), ("NA1_2", 1700000000000, 600.0, "1810", "14.1")]
     facts = {r.participantid: tuple(r) for r in documents.participant_facts(winners).collect()}

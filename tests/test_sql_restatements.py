@@ -20,7 +20,7 @@ def sample(request):
 
 
 @pytest.mark.parametrize("name", sqlfiles.available())
-def test_job_matches_reference_sql(spark, sample, name):
+def test_job_matches_its_sql_restatement(spark, sample, name):
     root, con = sample
     ok, msg = compare.diff(getattr(jobs, name)(spark, root), con, name)
     assert ok, msg
