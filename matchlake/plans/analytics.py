@@ -124,8 +124,8 @@ def queue_daily_activity(matches: DataFrame, fact_rows: DataFrame, queues: DataF
 
 
 def daily_active_players(fact_rows: DataFrame) -> DataFrame:
-    """Per day: distinct players and distinct matches."""
-    return fact_rows.groupBy("day").agg(F.countDistinct("puuid").alias("active_players"),
+    """Per day: distinct players and distinct matches (facts without a match time have no day)."""
+    return fact_rows.filter(F.col("day").isNotNull()).groupBy("day").agg(F.countDistinct("puuid").alias("active_players"),
                                         F.countDistinct("matchid").alias("matches"))
 
 
@@ -260,7 +260,8 @@ def patch_champion_trends(fact_rows: DataFrame) -> DataFrame:
 
 def champion_pool_trend(fact_rows: DataFrame) -> DataFrame:
     """Per player, month and champion: games, wins, share of the month and dense rank."""
-    rows = fact_rows.filter(F.col("championid").isNotNull()).withColumn("month", F.date_format("day", "yyyy-MM"))
+    rows = (fact_rows.filter(F.col("championid").isNotNull() & F.col("day").isNotNull())
+            .withColumn("month", F.date_format("day", "yyyy-MM")))
     agg = rows.groupBy("puuid", "month", "championid").agg(_games(), _wins())
     pm = Window.partitionBy("puuid", "month")
     return agg.select("puuid", "month", "championid", "games", "wins",

@@ -28,7 +28,7 @@ PERCENTILE_GRID = 1000
 
 
 def approx_distinct_players_per_day(fact_rows: DataFrame) -> DataFrame:
-    return fact_rows.groupBy("day").agg(
+    return fact_rows.filter(F.col("day").isNotNull()).groupBy("day").agg(
         F.approx_count_distinct("puuid", DISTINCT_RSD).cast("bigint").alias("est_players"))
 
 
