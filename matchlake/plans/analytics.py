@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.exprs import kda, patch_of, queue_key, ratio, utc_hour, version_key
+from matchlake.operators.joins import small_side
 from matchlake.schemas import ITEM_SLOTS
 
 
@@ -78,7 +79,7 @@ def champion_tag_win_rates(fact_rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Per champion tag: games and wins of unmasked facts, each counted once per distinct tag."""
     champ_tags = (tags.filter(F.col("kind") == "champion")
                   .select(F.col("id").alias("championid"), "tag").distinct())
-    rows = unmasked(fact_rows).join(F.broadcast(champ_tags), "championid")
+    rows = unmasked(fact_rows).join(small_side(champ_tags), "championid")
     agg = rows.groupBy("tag").agg(_games(), _wins())
     return agg.select("tag", "games", "wins", ratio("wins", "games").alias("win_rate"))
 
@@ -89,7 +90,7 @@ def item_popularity(owned_items: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_slots"), F.max(F.col("win").cast("int")).alias("_won"))
     agg = per_holder.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("participants"), F.sum("_slots").alias("slots"), F.sum("_won").alias("_wins"))
-    named = agg.join(F.broadcast(items.select("itemid", "item_name")), "itemid", "left")
+    named = agg.join(small_side(items.select("itemid", "item_name")), "itemid", "left")
     return named.select("itemid", "item_name", "participants", "slots",
                         ratio("_wins", "participants").alias("win_rate"))
 
@@ -118,7 +119,7 @@ def queue_daily_activity(matches: DataFrame, fact_rows: DataFrame, queues: DataF
                           & F.col("m.queueid").eqNullSafe(F.col("p.queueid")), "left")
     j = j.select(F.col("m.day").alias("day"), F.col("m.queueid").alias("queueid"), "matches",
                  F.coalesce(F.col("players"), F.lit(0)).alias("players"))
-    q = F.broadcast(queues.select(F.col("queueid").alias("_qk"), "queue_name"))
+    q = small_side(queues.select(F.col("queueid").alias("_qk"), "queue_name"))
     named = j.join(q, queue_key("queueid") == F.col("_qk"), "left")
     return named.select("day", "queueid", "queue_name", "matches", "players")
 
@@ -250,7 +251,7 @@ def patch_champion_trends(fact_rows: DataFrame) -> DataFrame:
     # Patches are few (one per game release), so ordering them in one task is cheap.
     order = agg.select(F.col("patch").alias("_p")).distinct().withColumn(
         "_i", F.dense_rank().over(Window.orderBy(version_key("_p").asc_nulls_first(), F.col("_p"))))
-    ranked = agg.join(F.broadcast(order), F.col("patch").eqNullSafe(F.col("_p"))).drop("_p")
+    ranked = agg.join(small_side(order), F.col("patch").eqNullSafe(F.col("_p"))).drop("_p")
     prev = ranked.select(F.col("championid").alias("_c"), (F.col("_i") + 1).alias("_i2"),
                          F.col("pick_rate").alias("_prev"))
     j = ranked.join(prev, (F.col("championid").eqNullSafe(F.col("_c"))) & (F.col("_i") == F.col("_i2")), "left")
@@ -273,8 +274,8 @@ def participant_star(fact_rows: DataFrame, players: DataFrame, champions: DataFr
                      queues: DataFrame) -> DataFrame:
     """Each fact with its player, match, champion and queue; missing parents give nulls."""
     p = players.select("puuid", "gamename", "tagline", "track_history")
-    c = F.broadcast(champions.select("championid", "champion_name"))
-    q = F.broadcast(queues.select(F.col("queueid").alias("queue_id"), "queue_name", "queue_description"))
+    c = small_side(champions.select("championid", "champion_name"))
+    q = small_side(queues.select(F.col("queueid").alias("queue_id"), "queue_name", "queue_description"))
     j = (fact_rows.join(p, "puuid", "left").join(c, "championid", "left")
          .withColumn("_qk", queue_key("match_queueid"))
          .join(q, F.col("_qk") == F.col("queue_id"), "left"))
@@ -285,7 +286,7 @@ def participant_star(fact_rows: DataFrame, players: DataFrame, champions: DataFr
 
 def participant_loadout(owned_items: DataFrame, items: DataFrame) -> DataFrame:
     """Each equipped item with its catalog name, cost and depth and its holder."""
-    j = owned_items.join(F.broadcast(items), "itemid", "left")
+    j = owned_items.join(small_side(items), "itemid", "left")
     return j.select("participantid", "item_slot", "itemid", "puuid", "matchid", "item_name", "gold_cost", "item_depth")
 
 

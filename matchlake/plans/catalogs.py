@@ -1,8 +1,8 @@
 """Game catalogs: build lists, champions, items, tags and queues.
 
 Catalog inputs are small and do not grow with match volume (one document per
-build, a few hundred entries each), so their results are safe to broadcast into
-joins with facts.
+build, a few hundred entries each), so their results are broadcast into joins
+with facts, behind a check of their estimated size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.exprs import EXTRA_QUEUE, QUEUE_ALIASES, version_key
+from matchlake.operators.joins import small_side
 from matchlake.schemas import (CHAMPION_CATALOG_SCHEMA, ITEM_CATALOG_SCHEMA, QUEUE_FEED_SCHEMA,
                                VERSION_LIST_SCHEMA)
 
@@ -34,7 +35,7 @@ def current_catalog_version(version_lists: DataFrame) -> DataFrame:
 def _build_docs(catalog: DataFrame, versions: DataFrame, column: str = "version") -> DataFrame:
     """Catalog documents of the build named in ``versions[column]``; repeated rows once."""
     wanted = versions.select(F.col(column).alias("version")).filter(F.col("version").isNotNull())
-    docs = catalog.join(F.broadcast(wanted), "version", "left_semi")
+    docs = catalog.join(small_side(wanted), "version", "left_semi")
     return docs.dropDuplicates(["doc_seq"])
 
 
@@ -165,7 +166,7 @@ def tagged_catalogs(champions: DataFrame, items: DataFrame, tags: DataFrame) ->
                               F.col("champion_name").alias("name"))
              .unionByName(items.select(F.lit("item").alias("kind"), F.col("itemid").alias("id"),
                                        F.col("item_name").alias("name"))))
-    return named.join(F.broadcast(tags), ["kind", "id"], "left").select("kind", "id", "name", "tag")
+    return named.join(small_side(tags), ["kind", "id"], "left").select("kind", "id", "name", "tag")
 
 
 def _build_shape(champion_catalog: DataFrame, item_catalog: DataFrame, versions: DataFrame,
