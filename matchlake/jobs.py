@@ -143,7 +143,7 @@ def item_slot_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def queue_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
-    return analytics.queue_daily_activity(land.matches, land.fact_rows, land.queues)
+    return analytics.queue_daily_activity(land.winners, land.queues)
 
 
 def daily_active_players(spark: SparkSession, root: str) -> DataFrame:
@@ -179,13 +179,11 @@ def damage_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, root: str) -> DataFrame:
-    land = Landing(spark, root)
-    return analytics.match_summary(land.matches, land.fact_rows)
+    return analytics.match_summary(documents.match_fact_summary(Landing(spark, root).winners))
 
 
 def participant_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    land = Landing(spark, root)
-    return analytics.participant_count_anomalies(land.matches, land.fact_rows)
+    return analytics.participant_count_anomalies(documents.match_fact_summary(Landing(spark, root).winners))
 
 
 def hourly_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:

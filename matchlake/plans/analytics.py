@@ -108,17 +108,18 @@ def item_slot_usage(fact_rows: DataFrame, item_rows: DataFrame) -> DataFrame:
                            ratio("s.filled", "_n").alias("fill_rate"))
 
 
-def queue_daily_activity(matches: DataFrame, fact_rows: DataFrame, queues: DataFrame) -> DataFrame:
-    """Per day and queue: matches, distinct players and the queue's catalog name."""
+def queue_daily_activity(winners: DataFrame, queues: DataFrame) -> DataFrame:
+    """Per day and queue: matches, distinct players and the queue's catalog name.
+
+    One pass over the winning documents; matches without participants still count.
+    """
     from matchlake.functions.exprs import utc_day
-    m = (matches.filter(F.col("match_time").isNotNull())
-         .groupBy(utc_day("match_time").alias("day"), "queueid").agg(F.count(F.lit(1)).alias("matches")))
-    p = (fact_rows.filter(F.col("match_time").isNotNull())
-         .groupBy("day", F.col("match_queueid").alias("queueid")).agg(F.countDistinct("puuid").alias("players")))
-    j = m.alias("m").join(p.alias("p"), (F.col("m.day") == F.col("p.day"))
-                          & F.col("m.queueid").eqNullSafe(F.col("p.queueid")), "left")
-    j = j.select(F.col("m.day").alias("day"), F.col("m.queueid").alias("queueid"), "matches",
-                 F.coalesce(F.col("players"), F.lit(0)).alias("players"))
+    from matchlake.plans.documents import kept_array
+    rows = (winners.filter(F.col("match_time").isNotNull())
+            .select(utc_day("match_time").alias("day"), "queueid", "matchid",
+                    F.explode_outer(kept_array()).alias("p")))
+    j = rows.groupBy("day", "queueid").agg(F.countDistinct("matchid").alias("matches"),
+                                           F.countDistinct("p.puuid").alias("players"))
     q = small_side(queues.select(F.col("queueid").alias("_qk"), "queue_name"))
     named = j.join(q, queue_key("queueid") == F.col("_qk"), "left")
     return named.select("day", "queueid", "queue_name", "matches", "players")
@@ -202,29 +203,22 @@ def damage_share(fact_rows: DataFrame) -> DataFrame:
                        ratio("damage_dealt_to_champions", "team_damage").alias("share"))
 
 
-def match_summary(matches: DataFrame, fact_rows: DataFrame) -> DataFrame:
-    """Per match: players, total kills, whether any fact is masked, and winners."""
-    per = fact_rows.groupBy("matchid").agg(
-        F.count(F.lit(1)).alias("players"), F.sum("kills").alias("total_kills"),
-        F.max(F.col("championid").isNull().cast("int")).alias("_masked"),
-        F.count(F.when(F.col("win"), 1)).alias("winners"))
-    j = matches.select("matchid").join(per, "matchid", "left")
-    return j.select("matchid", F.coalesce("players", F.lit(0)).alias("players"),
-                    F.col("total_kills").cast("bigint").alias("total_kills"),
-                    F.coalesce(F.col("_masked") == 1, F.lit(False)).alias("masked"),
-                    F.coalesce("winners", F.lit(0)).alias("winners"))
+def match_summary(summary: DataFrame) -> DataFrame:
+    """Per match: players, total kills, whether any fact is masked, and winners.
+
+    ``summary`` comes from each match's winning document (documents.match_fact_summary),
+    so no join of matches with fact aggregates is needed.
+    """
+    return summary.select("matchid", "players", "total_kills", "masked", "winners")
 
 
-def participant_count_anomalies(matches: DataFrame, fact_rows: DataFrame) -> DataFrame:
+def participant_count_anomalies(summary: DataFrame) -> DataFrame:
     """Matches whose player count is outside the expected range for their queue."""
-    per = fact_rows.groupBy("matchid").agg(F.count(F.lit(1)).alias("players"))
-    j = matches.select("matchid", "queueid").join(per, "matchid", "left").withColumn(
-        "players", F.coalesce("players", F.lit(0)))
     q, n = F.col("queueid"), F.col("players")
     expected = (F.when(q.isin("1700", "1750"), n == 16)
                 .when(q == "1810", n.between(1, 4))
                 .otherwise(n == 10))
-    return j.filter(~expected).select("matchid", "queueid", F.col("players").cast("bigint").alias("players"))
+    return summary.filter(~expected).select("matchid", "queueid", "players")
 
 
 def hourly_activity_heatmap(matches: DataFrame) -> DataFrame:

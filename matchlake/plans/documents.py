@@ -84,16 +84,44 @@ def match_rows(winners: DataFrame) -> DataFrame:
     return winners.select("matchid", "match_time", "duration", "queueid", "gameversion")
 
 
-def _kept_participants(winners: DataFrame) -> DataFrame:
-    """Explodes participants, keeping the last position of a puuid repeated in one document."""
+def kept_array() -> Column:
+    """The document's participants without earlier positions of a repeated puuid."""
     parts = F.col("participants")
-    kept = F.filter(parts, lambda p, i: ~F.exists(
+    return F.filter(parts, lambda p, i: ~F.exists(
         F.slice(parts, i + 2, F.greatest(F.size(parts), F.lit(1))),
         lambda q: q["puuid"] == p["puuid"]))
-    masked = F.coalesce(F.col("game_mode") == F.lit(MASKED_MODE), F.lit(False))
+
+
+def masked_mode() -> Column:
+    return F.coalesce(F.col("game_mode") == F.lit(MASKED_MODE), F.lit(False))
+
+
+def _kept_participants(winners: DataFrame) -> DataFrame:
+    """Explodes participants, keeping the last position of a puuid repeated in one document."""
     return (winners
             .select("matchid", "doc_seq", "match_time", "duration", "queueid", "gameversion",
-                    masked.alias("masked"), F.explode(kept).alias("p")))
+                    masked_mode().alias("masked"), F.explode(kept_array()).alias("p")))
+
+
+def match_fact_summary(winners: DataFrame) -> DataFrame:
+    """Per match, from its winning document alone: facts, summed kills, masking and winners.
+
+    Columns: matchid, match_time, queueid, players, total_kills (null when no
+    fact has kills), masked (any fact without champion), winners.
+    """
+    kept = kept_array()
+    masked = masked_mode()
+    kills = F.filter(F.transform(kept, lambda p: p["kills"]), lambda k: k.isNotNull())
+    return winners.select(
+        "matchid", "match_time", "queueid",
+        F.coalesce(F.size(kept), F.lit(0)).cast("bigint").alias("players"),
+        F.when(~masked & (F.size(kills) > 0),
+               F.aggregate(kills, F.lit(0).cast("bigint"), lambda acc, k: acc + k)).alias("total_kills"),
+        (F.coalesce(F.size(kept) > 0, F.lit(False))
+         & (masked | F.coalesce(F.exists(kept, lambda p: p["championId"].isNull()), F.lit(False))))
+        .alias("masked"),
+        F.coalesce(F.size(F.filter(kept, lambda p: F.coalesce(p["win"], F.lit(False)))), F.lit(0))
+        .cast("bigint").alias("winners"))
 
 
 def _fact_columns(masked: Column) -> list[Column]:
