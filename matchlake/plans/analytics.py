@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import kda, patch_of, queue_key, ratio, utc_hour, version_key
+from matchlake.functions.exprs import kda, patch_of, queue_key, ratio, version_key
 from matchlake.operators.joins import small_side
 from matchlake.schemas import ITEM_SLOTS
 
@@ -282,9 +282,3 @@ def participant_loadout(owned_items: DataFrame, items: DataFrame) -> DataFrame:
     """Each equipped item with its catalog name, cost and depth and its holder."""
     j = owned_items.join(small_side(items), "itemid", "left")
     return j.select("participantid", "item_slot", "itemid", "puuid", "matchid", "item_name", "gold_cost", "item_depth")
-
-
-def hourly_counts(fact_rows: DataFrame) -> DataFrame:
-    """Per UTC hour of play and champion: unmasked picks and wins."""
-    return (unmasked(fact_rows).groupBy(utc_hour("match_time").alias("hour"), "championid")
-            .agg(F.count(F.lit(1)).alias("picks"), _wins()))
