@@ -219,10 +219,6 @@ def _known(land: Landing) -> DataFrame:
     return players.known_matches(land.facts)
 
 
-def _written(store: TableStore, name: str, schema: str) -> DataFrame:
-    return store.read(name, schema)
-
-
 WORKLIST = "puuid string, matchid string, rank int"
 PAGED_WORKLIST = "puuid string, matchid string, rank int, page int"
 
@@ -238,7 +234,7 @@ def sync_recent_matches(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, run_folder(spark, "sync_recent_matches"))
     store.replace("worklist", work.select("puuid", "matchid", "rank"))
     store.replace("players", stamped)
-    return _written(store, "worklist", WORKLIST)
+    return store.read("worklist", WORKLIST)
 
 
 def backfill_tracked_players(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +246,7 @@ def backfill_tracked_players(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, run_folder(spark, "backfill_tracked_players"))
     store.replace("worklist", work)
     store.replace("players", updated)
-    return _written(store, "worklist", PAGED_WORKLIST)
+    return store.read("worklist", PAGED_WORKLIST)
 
 
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +273,7 @@ def expand_player_frontier(spark: SparkSession, root: str, rounds: int = 50, k:
     store = TableStore(spark, run_folder(spark, "expand_player_frontier"))
     store.replace("worklist", listed)
     store.replace("players", final_players)
-    return _written(store, "worklist", "round int, puuid string, matchid string, rank int")
+    return store.read("worklist", "round int, puuid string, matchid string, rank int")
 
 
 # Loads into warehouse tables.
@@ -396,10 +392,7 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per step and written table with its row count.
     """
-    rows = []
-    for step, job in (("refresh_catalogs", refresh_catalogs),):
-        for r in job(spark, root).collect():
-            rows.append((step, r["table_name"], r["row_count"]))
+    rows = [("refresh_catalogs", r["table_name"], r["row_count"]) for r in refresh_catalogs(spark, root).collect()]
     rows.append(("backfill_tracked_players", "worklist", backfill_tracked_players(spark, root).count()))
     rows.append(("expand_player_frontier", "worklist", expand_player_frontier(spark, root).count()))
     return spark.createDataFrame(rows, "step string, table_name string, row_count bigint")

@@ -153,6 +153,7 @@ def kda_leaderboard(fact_rows: DataFrame, k: int = 100, min_games: int = 20) ->
     """The first ``k`` players by KDA among those with at least ``min_games``."""
     perf = player_performance(fact_rows).filter(F.col("games") >= min_games)
     order = [F.col("kda").desc_nulls_last(), F.col("games").desc(), F.col("puuid").asc()]
+    # A distributed top-k; the numbering window then sees at most k rows.
     top = perf.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "puuid", "games", "kda")

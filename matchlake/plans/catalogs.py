@@ -134,6 +134,7 @@ def _queue_table(rows: DataFrame) -> DataFrame:
 
 def previous_queue_table(queue_catalog: DataFrame) -> DataFrame:
     """queue_ids as built from the feed landed before the newest one."""
+    # Queue feeds are a handful of rows, so ranking them in one task is fine.
     ranked = queue_catalog.withColumn("_rn", F.row_number().over(Window.orderBy(F.col("doc_seq").desc())))
     return _queue_table(queue_rows_of(ranked.filter("_rn = 2").select("body")))
 
@@ -184,6 +185,7 @@ def _build_shape(champion_catalog: DataFrame, item_catalog: DataFrame, versions:
 
 def two_newest_builds(champion_catalog: DataFrame, item_catalog: DataFrame) -> DataFrame:
     """The two newest catalog versions present, by numeric version order: old, new."""
+    # One row per build: a small set, ranked in one task.
     versions = champion_catalog.select("version").unionByName(item_catalog.select("version")).distinct()
     ranked = versions.withColumn("_rn", F.row_number().over(
         Window.orderBy(version_key("version").desc(), F.col("version").desc())))
