@@ -6,6 +6,11 @@ would destroy its input. So a table is a folder of segments:
 * ``base=<n>.<token>``: a full snapshot that replaces every earlier segment;
 * ``delta=<n>.<token>``: rows appended on top of the latest earlier base.
 
+Tables whose rows carry a ``_rev`` column (the number of the write that made
+the row) are merge-on-read: a write appends only the rows of the keys it
+changes, and a read keeps the row with the greatest ``_rev`` per key. A single
+live base needs no resolution, and compaction folds the deltas back into one.
+
 A segment counts once its ``_SUCCESS`` marker exists; readers ignore the rest,
 so a crashed write is invisible. Segment numbers give the order. A writer that
 finds a committed segment with its number already present keeps that one, which
@@ -18,11 +23,15 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.schemas import TABLES
 
+# Column holding the number of the write that produced a row.
+REVISION = "_rev"
+
 _SEGMENT = re.compile(r"^(base|delta)=(\d{12})\.([0-9a-f]+)$")
 
 
@@ -58,16 +67,20 @@ class TableStore:
         segs = [s for s in self._segments(name) if before is None or s[0] < before]
         last_base = max((i for i, s in enumerate(segs) if s[1] == "base"), default=0)
         live = segs[last_base:]
-        if schema is None and name in TABLES:
-            schema = TABLES[name].schema
         if not live:
+            if schema is None and name in TABLES:
+                schema = TABLES[name].schema
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed segment under {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[p for _, _, p in live])
+        df = reader.parquet(*[p for _, _, p in live])
+        if REVISION in df.columns and name in TABLES and len(live) > 1:
+            w = Window.partitionBy(*TABLES[name].key).orderBy(F.col(REVISION).desc())
+            df = df.withColumn("_latest", F.row_number().over(w)).filter("_latest = 1").drop("_latest")
+        return df
 
     def next_number(self, name: str) -> int:
         segs = self._segments(name)

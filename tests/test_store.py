@@ -22,3 +22,17 @@ def test_base_hides_earlier_segments(spark, scratch):
     store.replace("t", spark.createDataFrame([(2,)], "k int"))
     store.append("t", spark.createDataFrame([(3,)], "k int"))
     assert sorted(r.k for r in store.read("t", "k int").collect()) == [2, 3]
+
+
+def test_revisioned_tables_keep_the_latest_row_per_key(spark, scratch):
+    store = TableStore(spark, str(scratch))
+    schema = "matchid string, match_time bigint, duration double, queueid string, gameversion string, _rev bigint"
+    store.replace("matches", spark.createDataFrame([("m1", 1, 1.0, "420", "v"), ], schema.replace(", _rev bigint", ""))
+                  .selectExpr("*", "0L AS _rev"))
+    store.append("matches", spark.createDataFrame([("m1", 1, 2.0, "420", "v", 1), ("m2", 2, 3.0, "440", "v", 1)], schema), 1)
+    store.append("matches", spark.createDataFrame([("m2", 2, 4.0, "440", "v", 2)], schema), 2)
+    got = sorted((r.matchid, r.duration) for r in store.read("matches").collect())
+    assert got == [("m1", 2.0), ("m2", 4.0)]
+    store.compact("matches", None, 4, max_segments=1)
+    assert store.live_segments("matches") == 1
+    assert sorted((r.matchid, r.duration) for r in store.read("matches").collect()) == got
