@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\x0c\r"
-WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 
 # Bytes of text handled at once inside a task; bounds the working arrays.
 CHUNK_BYTES = 1 << 20
@@ -116,6 +115,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def words(text: Column) -> Column:
+    """The words of a text as an array (null: none).
+
+    Splitting at a single plain character is several times faster in Spark than
+    at a pattern, so every kind of white space becomes a blank first.
+    """
+    plain = F.coalesce(text, F.lit(""))
+    for blank in BLANKS[1:]:
+        plain = F.replace(plain, F.lit(blank), F.lit(BLANKS[0]))
+    return F.filter(F.split(plain, BLANKS[0]), lambda w: w != "")
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text (null: 0)."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+    return F.size(words(text)).cast("bigint")
