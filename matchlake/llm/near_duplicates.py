@@ -38,8 +38,14 @@ SIMILARITY = 0.8
 # only buckets over BUCKET texts reach, about 1 pair in 200 is missed.
 RUNS = 10
 MAX_DEPTH = 4
-BUCKET = 200
+BUCKET = 1000
 PLACES = 64
+# Equal places two signatures need before the full sets are compared: four
+# standard deviations below what similarity 0.8 gives.
+MIN_EQUAL = 38
+
+# Row keys up to this number, 8 bytes each, are sent to all tasks.
+BROADCAST_KEYS = 2_000_000
 
 _MASKS = np.random.default_rng(11).integers(1, 1 << 63, size=(2, PLACES), dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -80,8 +86,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _with_sets(docs: DataFrame) -> DataFrame:
-    """(row_key, doc_id, digest, signature, shingles) of every row of ``docs``."""
-    names = ["row_key", "doc_id", "digest", "signature", "shingles"]
+    """(row_key, doc_id, digest, signature) of every row of ``docs``."""
+    names = ["row_key", "doc_id", "digest", "signature"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,10 +101,9 @@ def _with_sets(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array(found, pa.list_(pa.int32())),
-                    pa.array([s.tobytes() for s in sets], pa.binary())], names=names)
+                    pa.array(found, pa.list_(pa.int32()))], names=names)
 
-    types = [T.LongType(), docs.schema["doc_id"].dataType, T.BinaryType(), T.ArrayType(T.IntegerType()), T.BinaryType()]
+    types = [T.LongType(), docs.schema["doc_id"].dataType, T.BinaryType(), T.ArrayType(T.IntegerType())]
     return docs.select(row_key(docs).alias("row_key"), "doc_id", "text").mapInArrow(
         run, T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
 
@@ -162,27 +167,46 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _first_met(table: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs have no smaller bucket in common than this one."""
+    met = table.column("buckets").to_pylist()
+    width = max(map(len, met))
+    places = np.array([sorted(m) + [np.iinfo(np.int64).max] * (width - len(m)) for m in met])
+    bucket, first = table.column("bucket")[0].as_py(), np.ones(len(a), dtype=bool)
+    for i in range(width):
+        smaller = np.flatnonzero(first & (places[a, i] < bucket))
+        first[smaller[(places[a[smaller], i][:, None] == places[b[smaller]]).any(1)]] = False
+    return first
+
+
+def _pairs(table: pa.Table, alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each marked pair once; for two blocks of a large bucket, only pairs between them."""
+    alike = np.triu(alike, 1)
+    if table.column("low")[0].as_py() != table.column("high")[0].as_py():
+        own = table.column("own").to_numpy()
+        alike &= own[:, None] != own[None, :]
+    return np.nonzero(alike)
+
+
+def _promising(table: pa.Table) -> pa.Table:
+    """The texts of one bucket that, by signature, may have a link that counts here."""
+    signature = np.array(table.column("signature").to_pylist(), dtype=np.int32)
+    equal = np.zeros((len(signature),) * 2, dtype=np.uint8)
+    for place in signature.T:
+        equal += place[:, None] == place[None, :]
+    a, b = _pairs(table, equal >= MIN_EQUAL)
+    first = _first_met(table, a, b)
+    return table.drop_columns(["signature"]).take(np.unique(np.concatenate([a[first], b[first]])))
+
+
 def _verify(table: pa.Table) -> pa.Table:
     """Links of one bucket's texts, or between two blocks of a large bucket."""
-    bucket, low, high = (table.column(c)[0].as_py() for c in ("bucket", "low", "high"))
-    node = table.column("node").to_numpy()
-    own = table.column("own").to_numpy()
-    copies = table.column("copies").to_numpy()
+    node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
     sets = [np.frombuffer(x, dtype=np.uint32) for x in table.column("shingles").to_pylist()]
     size = np.array([len(s) for s in sets])
     shared = _overlaps(sets)
-    alike = np.triu(shared >= SIMILARITY * (size[:, None] + size[None, :] - shared) - 1e-3, 1)
-    if low != high:
-        alike &= own[:, None] != own[None, :]
-    a, b = np.nonzero(alike)
-    # A pair counts in the least bucket that both texts share.
-    met = table.column("buckets").to_pylist()
-    width = max(map(len, met))
-    all_met = np.array([sorted(m) + [np.iinfo(np.int64).max] * (width - len(m)) for m in met])
-    first = np.ones(len(a), dtype=bool)
-    for i in range(width):
-        smaller = np.flatnonzero(first & (all_met[a, i] < bucket))
-        first[smaller[(all_met[a[smaller], i][:, None] == all_met[b[smaller]]).any(1)]] = False
+    a, b = _pairs(table, shared >= SIMILARITY * (size[:, None] + size[None, :] - shared) - 1e-3)
+    first = _first_met(table, a, b)
     links = np.bincount(a[first], copies[b[first]], len(node)) + np.bincount(b[first], copies[a[first]], len(node))
     least = node.copy()
     while True:  # smallest connected member; few rounds, since similar texts are close
@@ -196,6 +220,24 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"node": node[linked], "least": least[linked], "links": links[linked].astype(np.int64)})
 
 
+def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given texts, read again from the documents.
+
+    While the keys are few they filter the scan; beyond that size the texts are shuffled.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for low, high in slices(texts):
+                sets = pa.array([s.tobytes() for s in shingle_sets(texts[low:high])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), sets], names=["node", "shingles"])
+
+    keys = nodes.select("node").distinct().checkpoint()
+    side = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return (docs.select(row_key(docs).alias("node"), "text").join(side, "node", "left_semi")
+            .mapInArrow(run, "node long, shingles binary"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, class): the least node that each one is connected to by rows (node, least)."""
     labels = edges.groupBy("node").agg(F.min("least").alias("class")).checkpoint()
@@ -223,14 +265,16 @@ def classes(docs: DataFrame) -> DataFrame:
     texts = (rows.filter("digest is not null").groupBy("digest")
              .agg(F.min("row_key").alias("node"), F.min_by("doc_id", "row_key").alias("head_id"), F.count("*").alias("copies"))
              .checkpoint())
-    node = F.col("row_key").alias("node")
     # Repeated rows share a key; dropping all but one needs no further shuffle.
-    signed = rows.select(node, "signature").join(texts.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    members = (buckets(signed).groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("met"))
-               .join(texts.select("node", "copies"), "node"))
-    each = (rows.select(node, "shingles").join(members, "node").dropDuplicates(["node"])
-            .select("node", "copies", "shingles", F.col("met.bucket").alias("buckets"), F.inline("met")))
-    found = _blocks(each).groupBy("bucket", "low", "high").applyInArrow(_verify, "node long, least long, links long").checkpoint()
+    signed = (rows.select(F.col("row_key").alias("node"), "signature").join(texts.select("node", "copies"), "node")
+              .dropDuplicates(["node"]).checkpoint())
+    met = buckets(signed).groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("met"))
+    each = met.join(signed, "node").select("node", "copies", "signature", F.col("met.bucket").alias("buckets"), F.inline("met"))
+    task = ["bucket", "low", "high"]
+    chosen = _blocks(each).select("node", "copies", "buckets", "bucket", "own", "low", "high", "signature")
+    chosen = chosen.groupBy(*task).applyInArrow(_promising, chosen.drop("signature").schema).checkpoint()
+    sets = chosen.join(_shingles_of(docs, chosen), "node").dropDuplicates(["node", *task])
+    found = sets.groupBy(*task).applyInArrow(_verify, "node long, least long, links long").checkpoint()
     linked = (found.groupBy("node").agg(F.sum("links").alias("links"))
               .join(connected(found.select("node", "least").distinct()), "node")
               .join(texts.select(F.col("node").alias("class"), F.col("head_id").alias("class_head")), "class"))
