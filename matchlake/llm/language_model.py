@@ -121,12 +121,27 @@ def _sample(docs: DataFrame) -> DataFrame:
     """About SAMPLE_DOCS rows (all, if there are no more), the same in every run."""
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return chosen.select("text").repartition(SAMPLE_TASKS, F.xxhash64("text")).checkpoint()
+    return chosen.select("text").repartition(SAMPLE_TASKS).checkpoint()
+
+
+def _least_count(counts: DataFrame) -> int:
+    """The count from which on no more than FREQUENT tokens are left.
+
+    Counts up to FREQUENT are tallied by value; higher ones fall together.
+    """
+    tally = counts.groupBy(F.least("n", F.lit(FREQUENT)).alias("n")).agg(F.count("*").alias("tokens"))
+    total, least = 0, FREQUENT + 1
+    for r in tally.orderBy(F.desc("n")).collect():
+        total += r["tokens"]
+        if total > FREQUENT:
+            break
+        least = r["n"]
+    return least
 
 
 def _dictionary(counts: DataFrame, sample: DataFrame) -> Dictionary:
     """The most frequent tokens; classes come from what they follow in the sample."""
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    top = counts.filter(F.col("n") >= _least_count(counts)).toPandas().sort_values(["n", "token"], ascending=[False, True])
     by_count = top["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(by_count)
     hashes, counted = by_count[order], top["n"].to_numpy(dtype=np.int64)[order]
@@ -175,10 +190,10 @@ def _train(sample: DataFrame, words: Dictionary) -> np.ndarray:
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([own.astype(np.float16).tobytes()])], names=["weights"])
 
-        got = [np.frombuffer(r[0], dtype=np.float16).astype(np.float32) for r in sample.mapInArrow(fit, "weights binary").toLocalIterator()]
+        got = [np.frombuffer(r[0], dtype=np.float16) for r in sample.mapInArrow(fit, "weights binary").collect()]
         if not got:
             break
-        weights = np.mean(got, axis=0).reshape(weights.shape)
+        weights = np.mean(got, axis=0, dtype=np.float32).reshape(weights.shape)
     return weights
 
 

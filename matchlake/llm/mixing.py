@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.text import word_count
+from matchlake.llm.text import BLANKS, word_count
 from matchlake.operators.sequence import running_total
 from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.landed import read_input
@@ -133,6 +133,7 @@ def mixed_corpus(docs: DataFrame, seed: int = 0) -> DataFrame:
     if cuts.count() <= BROADCAST_SOURCES:
         side = F.broadcast(side)
     times = copies_taken(shuffle_key(docs["doc_id"], docs["text"], seed), F.col("_mix_cuts"))
-    return (docs.join(side, docs["source"].eqNullSafe(side["_mix_source"]), "inner")
+    return (docs.filter(F.btrim(docs["text"], F.lit(BLANKS)) != "")
+            .join(side, docs["source"].eqNullSafe(side["_mix_source"]), "inner")
             .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times)))
             .select(*[docs[c] for c in docs.columns]))

@@ -1,0 +1,48 @@
+import collections
+
+from pyspark.sql import functions as F
+
+from matchlake.llm import quality
+
+
+def by_hand(text):
+    text = text or ""
+    for c in "\t\x0b\x0c\r":
+        text = text.replace(c, " ")
+    found = text.replace("\n", " ").split(" ")
+    found = [w for w in found if w]
+    windows = collections.defaultdict(list)
+    for i in range(len(found) - 7):
+        windows[tuple(found[i:i + 8])].append(i)
+    inside = {j for places in windows.values() if len(places) > 1 for i in places for j in range(i, i + 8)}
+    lines = [line for line in text.split("\n") if line.strip(" ")]
+    return len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(inside)
+
+
+def test_statistics_against_plain_python(documents, words):
+    loop = " ".join(words(9, 1))
+    texts = [None, "", " \n\t", "one", "a b c d e f g h", loop + " " + loop, "x " * 50, "a\n\na\nb\nb\r\n",
+             "é|<b> &amp; $5 " * 4, "   x", " ".join(words(3000, 2)) + " " + loop + " z " + loop]
+    got = documents([(i, t, None) for i, t in enumerate(texts)]).select("doc_id", quality.statistics(F.col("text")).alias("s")).collect()
+    assert {r["doc_id"]: tuple(r["s"]) for r in got} == {i: by_hand(t) for i, t in enumerate(texts)}
+
+
+def test_rules_learned_from_labels_hold_on_other_documents(spark, documents, words):
+    def text(i):
+        found = words(60, i)
+        return " ".join(w + "##" if i % 4 == 0 else w for w in found)
+
+    docs = documents([(i, text(i), "s") for i in range(600)] + [(None, None, None), (900, text(1) + " $5", "s")])
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(300)] + [(7, None), (None, 1)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judged(docs, labels).collect()}
+    assert all(kept[i] == (i % 4 != 0) for i in range(600))
+    assert kept[900] and not kept[None]
+    good = quality.keep_good(docs, labels)
+    assert good.columns == docs.columns and good.count() == 451
+
+
+def test_no_labels_leave_the_base_limits(spark, documents, words):
+    docs = documents([(1, " ".join(words(30, 1)), "s"), (2, "short", "s")])
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r["doc_id"]: r["kept"] for r in quality.judged(docs, none).collect()} == {1: True, 2: False}
+    assert quality.judged(documents([]), none).count() == 0
