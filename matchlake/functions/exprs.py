@@ -23,6 +23,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_text(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as double; null when den is null or zero."""
     n, d = col(num), col(den)

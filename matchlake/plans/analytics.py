@@ -244,9 +244,9 @@ def patch_champion_trends(fact_rows: DataFrame) -> DataFrame:
     per_patch = Window.partitionBy("patch")
     agg = agg.withColumn("pick_rate", ratio("games", F.sum("games").over(per_patch)))
     # Patches are few (one per game release), so ordering them in one task is cheap.
-    order = agg.select(F.col("patch").alias("_p")).distinct().withColumn(
+    order = agg.select(F.col("patch").alias("_p")).distinct().filter("_p is not null").withColumn(
         "_i", F.dense_rank().over(Window.orderBy(version_key("_p").asc_nulls_first(), F.col("_p"))))
-    ranked = agg.join(small_side(order), F.col("patch").eqNullSafe(F.col("_p"))).drop("_p")
+    ranked = agg.join(small_side(order), F.col("patch") == F.col("_p"), "left").drop("_p")
     prev = ranked.select(F.col("championid").alias("_c"), (F.col("_i") + 1).alias("_i2"),
                          F.col("pick_rate").alias("_prev"))
     j = ranked.join(prev, (F.col("championid").eqNullSafe(F.col("_c"))) & (F.col("_i") == F.col("_i2")), "left")

@@ -6,12 +6,8 @@ aggregation, so memory per group is fixed whatever the data size.
 
 from __future__ import annotations
 
-import struct
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchlake.plans.analytics import player_performance, unmasked
 
@@ -19,10 +15,8 @@ from matchlake.plans.analytics import player_performance, unmasked
 DISTINCT_RSD = 0.005
 # Accuracy of the quantile sketch: rank error is about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10000
-# Count-min sketch error bound (a share of the day's facts) and its confidence.
-CMS_EPS = 0.001
-CMS_CONFIDENCE = 0.999
-CMS_SEED = 42
+# Champion ids tracked per day by the heavy-hitter sketch.
+TRACKED_CHAMPIONS = 4000
 # Points of the percentile grid used to place players.
 PERCENTILE_GRID = 1000
 
@@ -38,54 +32,14 @@ def approx_duration_quantiles(matches: DataFrame) -> DataFrame:
     return agg.select("queueid", *[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q95"])])
 
 
-def _signed64(x: int) -> int:
-    x &= (1 << 64) - 1
-    return x - (1 << 64) if x >> 63 else x
-
-
-def cms_estimate(sketch: bytes, item: int) -> int:
-    """Point estimate of an integer item from a serialized Spark count-min sketch.
-
-    The layout is version, total count, depth, width, one hash multiplier per
-    row, then the depth x width counters, all big-endian. A row's column is
-    ((a * item) folded modulo 2^31 - 1) modulo width, as the sketch computes it.
-    """
-    _version, _total, depth, width = struct.unpack_from(">iqii", sketch, 0)
-    off = 20
-    multipliers = struct.unpack_from(f">{depth}q", sketch, off)
-    off += 8 * depth
-    best = None
-    for i, a in enumerate(multipliers):
-        h = _signed64(a * item)
-        h = _signed64(h + (h >> 32))
-        h &= (1 << 31) - 1
-        (v,) = struct.unpack_from(">q", sketch, off + 8 * (i * width + h % width))
-        best = v if best is None else min(best, v)
-    return int(best or 0)
-
-
 def approx_top_champions(fact_rows: DataFrame, k: int = 10) -> DataFrame:
-    """Per day, the ``k`` champions with the greatest count-min estimate of unmasked picks.
+    """Per day, the ``k`` champions with the most unmasked picks, by a heavy-hitter sketch.
 
-    Each day aggregates into one fixed-size sketch; the day's champion ids (a
-    set bounded by the game's roster) are the candidates whose counts it estimates.
+    The sketch tracks TRACKED_CHAMPIONS ids a day, several times the game's roster.
     """
     facts = unmasked(fact_rows).filter(F.col("championid").isNotNull() & F.col("day").isNotNull())
-    per_day = facts.groupBy("day").agg(
-        F.count_min_sketch(F.col("championid"), F.lit(CMS_EPS), F.lit(CMS_CONFIDENCE), F.lit(CMS_SEED)).alias("cms"),
-        F.collect_set("championid").alias("candidates"))
-
-    def estimate(batches):
-        for pdf in batches:
-            rows = []
-            for day, cms, cands in zip(pdf["day"], pdf["cms"], pdf["candidates"]):
-                for c in cands:
-                    rows.append((day, int(c), cms_estimate(bytes(cms), int(c))))
-            yield pd.DataFrame(rows, columns=["day", "championid", "est_games"])
-
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("championid", T.IntegerType()),
-                           T.StructField("est_games", T.LongType())])
-    est = per_day.mapInPandas(estimate, schema)
+    top = F.expr(f"approx_top_k(championid, {TRACKED_CHAMPIONS // 4}, {TRACKED_CHAMPIONS})")
+    est = facts.groupBy("day").agg(top.alias("top")).select("day", F.inline("top").alias("championid", "est_games"))
     w = Window.partitionBy("day").orderBy(F.col("est_games").desc(), F.col("championid").asc())
     ranked = est.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("day", "rank", "championid", "est_games")

@@ -17,34 +17,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import MASKED_MODE, utc_day
-from matchlake.schemas import CORRUPT_FIELD, INFO_FIELDS, ITEM_SLOTS, MATCH_DOC_SCHEMA
+from matchlake.functions.exprs import MASKED_MODE, json_text, utc_day
+from matchlake.schemas import CORRUPT_FIELD, INFO_FIELDS, ITEM_SLOTS, MATCH_DOC_SCHEMA, PARTICIPANT_FIELDS, S
 
 REASONS = ("unparsable", "no_info", "no_game_id", "no_platform_id", "no_puuid")
 
 
+# JSON as the standard has it: no single quotes, no NaN.
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
+
+
 def _reason(doc: Column, body: Column) -> Column:
     info = doc["info"]
-    # The second parse runs only for the few bodies the first one flagged.
-    unparsable = doc.isNull() | (doc[CORRUPT_FIELD].isNotNull() & info.isNull()
-                                 & F.json_object_keys(body).isNull())
-    empty = F.lit(True)
-    for name, _ in INFO_FIELDS:
-        empty = empty & info[name].isNull()
-    empty = empty & info["participants"].isNull()
+    # Text after the closing brace is not flagged by the parser. The other tests
+    # below parse again, but only the few bodies that lack what a match needs.
+    is_object = F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT")
+    unparsable = (body.isNull() | ~F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+                  | (doc[CORRUPT_FIELD].isNotNull() & info.isNull() & ~F.coalesce(is_object, F.lit(False))))
+    empty = F.coalesce(F.size(F.json_object_keys(F.get_json_object(body, "$.info"))) <= 0, F.lit(True))
     return (F.when(unparsable, F.lit("unparsable"))
-            .when(info.isNull() | empty, F.lit("no_info"))
-            .when(info["gameId"].isNull(), F.lit("no_game_id"))
+            .when(info.isNull(), F.lit("no_info"))
+            .when(info["gameId"].isNull(), F.when(empty, F.lit("no_info")).otherwise(F.lit("no_game_id")))
             .when(info["platformId"].isNull(), F.lit("no_platform_id"))
             .when(F.exists(info["participants"], lambda p: p["puuid"].isNull()), F.lit("no_puuid")))
 
 
+def _typed(doc: Column) -> Column:
+    """The parsed document with text fields that hold JSON strings only."""
+    def fields(value: Column, declared) -> list[Column]:
+        return [(json_text(value[n]) if t == S else value[n]).alias(n) for n, t in declared]
+
+    info = doc["info"]
+    people = F.transform(info["participants"], lambda p: F.struct(*fields(p, PARTICIPANT_FIELDS)))
+    return F.struct(F.when(info.isNotNull(), F.struct(*fields(info, INFO_FIELDS), people.alias("participants"))).alias("info"),
+                    doc[CORRUPT_FIELD].alias(CORRUPT_FIELD))
+
+
 def parse_match_docs(match_docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed), ``reason`` (null when valid) and ``matchid`` to landed rows."""
-    doc = F.from_json("body", MATCH_DOC_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    doc = F.from_json("body", MATCH_DOC_SCHEMA, PARSE_OPTIONS)
     # The one-element explode makes the parsed struct a generator output, so the
     # optimizer cannot inline from_json into filters and parse a body twice.
-    parsed = match_docs.select("doc_seq", "landed_at", "body", F.explode(F.array(doc)).alias("doc"))
+    parsed = match_docs.select("doc_seq", "landed_at", "body", F.explode(F.transform(F.array(doc), _typed)).alias("doc"))
     info = F.col("doc.info")
     return parsed.select(
         "doc_seq", "landed_at", "body", "doc",

@@ -16,15 +16,15 @@ typed_docs AS (
          CASE WHEN json_type(info) = 'OBJECT' AND len(json_keys(info)) > 0 THEN true ELSE false END AS has_info,
          CASE WHEN json_type(info, '$.gameId') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract(info, '$.gameId') AS BIGINT) END AS game_id,
-         json_extract_string(info, '$.platformId') AS platform_id,
+         CASE WHEN json_type(info, '$.platformId') = 'VARCHAR' THEN json_extract_string(info, '$.platformId') END AS platform_id,
          CASE WHEN json_type(info, '$.gameCreation') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract(info, '$.gameCreation') AS BIGINT) END AS match_time,
          CASE WHEN json_type(info, '$.gameDuration') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN TRY_CAST(json_extract(info, '$.gameDuration') AS DOUBLE) END AS duration,
          CASE WHEN json_type(info, '$.queueId') IN ('BIGINT', 'UBIGINT')
               THEN CAST(TRY_CAST(json_extract(info, '$.queueId') AS BIGINT) AS VARCHAR) END AS queueid,
-         json_extract_string(info, '$.gameVersion') AS gameversion,
-         json_extract_string(info, '$.gameMode') AS game_mode,
+         CASE WHEN json_type(info, '$.gameVersion') = 'VARCHAR' THEN json_extract_string(info, '$.gameVersion') END AS gameversion,
+         CASE WHEN json_type(info, '$.gameMode') = 'VARCHAR' THEN json_extract_string(info, '$.gameMode') END AS game_mode,
          CASE WHEN json_type(info, '$.participants') = 'ARRAY'
               THEN json_extract(info, '$.participants[*]') END AS plist
   FROM object_docs
@@ -40,7 +40,7 @@ classified AS (
          CASE WHEN NOT has_info THEN 'no_info'
               WHEN game_id IS NULL THEN 'no_game_id'
               WHEN platform_id IS NULL THEN 'no_platform_id'
-              WHEN coalesce(list_bool_or(list_transform(plist, lambda p: json_extract_string(p, '$.puuid') IS NULL)), false)
+              WHEN coalesce(list_bool_or(list_transform(plist, lambda p: coalesce(json_type(p, '$.puuid'), 'NULL') <> 'VARCHAR')), false)
                 THEN 'no_puuid'
          END AS reason
   FROM typed_docs
@@ -66,8 +66,8 @@ doc_participants AS (
 ),
 kept_participants AS (
   SELECT * FROM (
-    SELECT *, json_extract_string(p, '$.puuid') AS puuid,
-           row_number() OVER (PARTITION BY matchid, json_extract_string(p, '$.puuid') ORDER BY pos DESC) AS rn
+    SELECT *, CASE WHEN json_type(p, '$.puuid') = 'VARCHAR' THEN json_extract_string(p, '$.puuid') END AS puuid,
+           row_number() OVER (PARTITION BY matchid, CASE WHEN json_type(p, '$.puuid') = 'VARCHAR' THEN json_extract_string(p, '$.puuid') END ORDER BY pos DESC) AS rn
     FROM doc_participants
   ) WHERE rn = 1
 ),
@@ -76,7 +76,7 @@ fact_rows AS (
          CASE WHEN NOT masked AND json_type(p, '$.championId') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract(p, '$.championId') AS INTEGER) END AS championid,
          NULL::INTEGER AS queueid,
-         CASE WHEN NOT masked THEN json_extract_string(p, '$.teamPosition') END AS participant_role,
+         CASE WHEN NOT masked THEN CASE WHEN json_type(p, '$.teamPosition') = 'VARCHAR' THEN json_extract_string(p, '$.teamPosition') END END AS participant_role,
          CASE WHEN NOT masked AND json_type(p, '$.goldEarned') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract(p, '$.goldEarned') AS INTEGER) END AS gold_earned,
          CASE WHEN NOT masked AND json_type(p, '$.totalDamageDealtToChampions') IN ('BIGINT', 'UBIGINT')

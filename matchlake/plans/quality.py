@@ -44,9 +44,10 @@ def foreign_key_violations(t: dict[str, DataFrame], matches: DataFrame) -> DataF
     ]
     out = None
     for rel, child, parent, key in checks:
+        # Counting first leaves one row per value, however often a child repeats it.
         missing = (child.filter(F.col("v").isNotNull())
-                   .join(parent.select(F.col(key).alias("v")).distinct(), "v", "left_anti")
                    .groupBy("v").agg(F.count(F.lit(1)).alias("occurrences"))
+                   .join(parent.select(F.col(key).alias("v")), "v", "left_anti")
                    .select(F.lit(rel).alias("relationship"), F.col("v").cast("string").alias("child_value"), "occurrences"))
         out = missing if out is None else out.unionByName(missing)
     return out

@@ -3,6 +3,8 @@
 Inputs are schema-on-read JSON, so every JSON field the jobs use is declared
 here with its type; undeclared keys are never materialised, which keeps the
 parsed rows narrow. A JSON value of another type than declared reads as null.
+``from_json`` would turn any value into text, so text is declared as a variant
+and kept only where the value is a JSON string.
 """
 
 from __future__ import annotations
@@ -22,8 +24,7 @@ PARTICIPANT_FIELDS = [
     ("win", B), ("teamId", I),
 ] + [(f"item{j}", I) for j in range(ITEM_SLOTS)]
 
-# Every documented key of a match's info object. A document whose info holds
-# none of them is treated as an empty info.
+# The documented keys of a match's info object that the jobs read.
 INFO_FIELDS = [
     ("gameId", L), ("platformId", S), ("gameCreation", L), ("gameDuration", D),
     ("queueId", L), ("gameVersion", S), ("gameMode", S), ("gameType", S),
@@ -33,11 +34,15 @@ INFO_FIELDS = [
 
 CORRUPT_FIELD = "_corrupt"
 
+
+def _read_fields(fields: list[tuple[str, T.DataType]]) -> list[T.StructField]:
+    return [T.StructField(n, T.VariantType() if t == S else t) for n, t in fields]
+
+
 MATCH_DOC_SCHEMA = T.StructType([
     T.StructField("info", T.StructType(
-        [T.StructField(n, t) for n, t in INFO_FIELDS]
-        + [T.StructField("participants", T.ArrayType(T.StructType(
-            [T.StructField(n, t) for n, t in PARTICIPANT_FIELDS])))])),
+        _read_fields(INFO_FIELDS)
+        + [T.StructField("participants", T.ArrayType(T.StructType(_read_fields(PARTICIPANT_FIELDS))))])),
     T.StructField(CORRUPT_FIELD, S),
 ])
 
@@ -58,7 +63,7 @@ ITEM_CATALOG_SCHEMA = T.StructType([
 QUEUE_FEED_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("queueId", I), T.StructField("map", S), T.StructField("description", S)]))
 
-VERSION_LIST_SCHEMA = T.ArrayType(S)
+VERSION_LIST_SCHEMA = T.ArrayType(T.VariantType())
 
 
 @dataclass(frozen=True)

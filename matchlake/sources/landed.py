@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCAN_PARTITIONS_CONF = "matchlake.scanPartitions"
+
 
 def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -15,13 +17,10 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over the cluster's cores when the scan gives fewer partitions.
+    """Deals scanned rows out to ``matchlake.scanPartitions`` partitions, if that is set.
 
-    Landed documents are parsed right after the scan; a table stored as a few
-    unsplittable row groups would otherwise be parsed by a few tasks. Large
-    inputs already scan into many partitions and pass through unchanged.
+    For tables stored as a few unsplittable row groups, which would otherwise be
+    parsed by as many tasks. It shuffles the whole input, so it is off by default.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -112,14 +112,11 @@ class TableStore:
         last_base = max((i for i, s in enumerate(segs) if s[1] == "base"), default=0)
         return len(segs) - last_base
 
-    def compact(self, name: str, schema: T.StructType | str | None = None, number: int | None = None,
-                max_segments: int = 32) -> None:
-        """Rewrites a table as one base when reads would open more than ``max_segments``.
+    def compact(self, name: str, schema: T.StructType | str | None = None, number: int | None = None) -> None:
+        """Rewrites a table as one base; a maintenance call that no job makes by itself.
 
         With ``number`` the base is numbered just below it and holds everything
         before it, so a numbered batch can compact before it appends.
         """
         before = None if number is None else number - 1
-        if self.live_segments(name, before) <= max_segments:
-            return
         self.replace(name, self.read(name, schema, before=before), before)

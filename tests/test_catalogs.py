@@ -33,3 +33,10 @@ def test_champion_ids_come_from_the_inner_key(spark):
     cat = spark.createDataFrame([(1, "14.1", body), (1, "14.1", body)], "doc_seq bigint, version string, body string")
     cur = spark.createDataFrame([("14.1",)], "version string")
     assert [tuple(r) for r in catalogs.catalog_champions(cat, cur).collect()] == [(103, "Ahri", "t")]
+
+
+def test_build_list_must_hold_strings(spark):
+    from matchlake.plans import catalogs
+    rows = [(1, '["15.1","14.9"]'), (2, "[1,2]"), (3, "[]"), (4, '["x",null]'), (5, None)]
+    lists = spark.createDataFrame(rows, "doc_seq bigint, body string")
+    assert [tuple(r) for r in catalogs.current_catalog_version(lists).collect()] == [("15.1", "14.9", 1)]

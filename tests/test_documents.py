@@ -58,3 +58,24 @@ def test_later_document_wins_and_wrong_types_read_as_null(spark):
     rows = {r.matchid: r for r in documents.match_rows(winners).collect()}
     assert rows["NA1_3"].duration == 200.0 and rows["NA1_3"].match_time is None
     assert rows["NA1_4"].duration == 100.0
+
+
+def test_only_standard_json_with_text_as_strings_counts(spark):
+    bodies = [
+        '{"info":{"foo":1}}',
+        '{"info":{"gameId":null}}',
+        '{"info":{"gameId":5,"platformId":5}}',
+        '{"info":{"gameId":5,"platformId":{"a":1}}}',
+        match(6, [participant(7)]),
+        "{'info':{'gameId':7,'platformId':'NA1'}}",
+        match(8, []) + " xx",
+        match(9, [participant("a", role=3, name=4)], duration="NaN") + "\n",
+        None,
+        '{"info":{}}',
+    ]
+    parsed, winners = _load(spark, bodies)
+    got = dict(tuple(r) for r in documents.invalid_match_documents(parsed).collect())
+    assert got == {1: "no_game_id", 2: "no_game_id", 3: "no_platform_id", 4: "no_platform_id", 5: "no_puuid",
+                   6: "unparsable", 7: "unparsable", 9: "unparsable", 10: "no_info"}
+    assert [(r.matchid, r.duration) for r in documents.match_rows(winners).collect()] == [("NA1_9", None)]
+    assert [r.participant_role for r in documents.participant_facts(winners).collect()] == [None]

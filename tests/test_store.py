@@ -9,7 +9,7 @@ def test_segments_replay_and_compaction(spark, scratch):
     store.append("t", spark.createDataFrame([(999,)], schema), 10)
     assert store.read("t", schema).count() == 40
     assert store.live_segments("t") == 40
-    store.compact("t", schema, 80, max_segments=32)
+    store.compact("t", schema, 80)
     assert store.live_segments("t") == 1
     store.append("t", spark.createDataFrame([(80,)], schema), 80)
     assert sorted(r.k for r in store.read("t", schema).collect()) == list(range(0, 82, 2))
@@ -33,6 +33,6 @@ def test_revisioned_tables_keep_the_latest_row_per_key(spark, scratch):
     store.append("matches", spark.createDataFrame([("m2", 2, 4.0, "440", "v", 2)], schema), 2)
     got = sorted((r.matchid, r.duration) for r in store.read("matches").collect())
     assert got == [("m1", 2.0), ("m2", 4.0)]
-    store.compact("matches", None, 4, max_segments=1)
+    store.compact("matches", None, 4)
     assert store.live_segments("matches") == 1
     assert sorted((r.matchid, r.duration) for r in store.read("matches").collect()) == got
