@@ -6,8 +6,9 @@ The others are split, RUNS times over, on tokens drawn from a min-hash signature
 all sets of a bucket look at the same randomly chosen place of their signatures
 and go to one bucket per value found there, so similar sets tend to stay
 together. Buckets split until they are small; then all their pairs are verified
-on the full sets. Mutually similar texts do not split; what is still large after
-MAX_DEPTH levels is verified in blocks, each pair of blocks a task of its own.
+on the full sets. Mutually similar texts do not split, so a large bucket of them,
+and what is still large after MAX_DEPTH levels, is verified in blocks, each pair
+of blocks a task of its own.
 
 No task emits pairs. A bucket returns each member's number of links and the
 smallest member it is connected to, and a pair that meets in several buckets
@@ -44,6 +45,9 @@ PLACES = 64
 # standard deviations below what similarity 0.8 gives.
 MIN_EQUAL = 38
 
+# Mean similarity of a bucket's pairs from which splitting would only repeat its texts.
+ALIKE = 0.5
+
 # Row keys up to this number, 8 bytes each, are sent to all tasks.
 BROADCAST_KEYS = 2_000_000
 
@@ -113,6 +117,19 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def _alike(large: DataFrame) -> DataFrame:
+    """Paths of the buckets whose texts are mutually similar, from rows (path, signature).
+
+    Two texts agree at a place with a chance of their similarity. Where a share p of
+    a bucket has a value, the mean of random signs given to the values has an
+    expected square of the sum of all p * p: the chance that a pair agrees. These
+    means are added up in every task before the shuffle, however large a bucket is.
+    """
+    signs = [F.avg(1 - 2 * F.pmod(F.get("signature", F.lit(k)), F.lit(2))).alias(f"s{k}") for k in range(PLACES)]
+    squares = sum((F.col(f"s{k}") * F.col(f"s{k}") for k in range(PLACES)), F.lit(0.0))
+    return large.groupBy("path").agg(*signs).filter(squares >= ALIKE * PLACES).select("path")
+
+
 def buckets(texts: DataFrame) -> DataFrame:
     """(bucket, node, size) for every text (node, signature) that shares a bucket with another one.
 
@@ -132,10 +149,13 @@ def buckets(texts: DataFrame) -> DataFrame:
         ready = level if depth == MAX_DEPTH else level.filter(F.col("size") <= BUCKET)
         ready = ready.select(F.xxhash64("size", "mark").alias("bucket"), "node", "size")
         found = ready if found is None else found.union(ready)
-        level = level.filter(F.col("size") > BUCKET).select("node", "path")
-        if depth == MAX_DEPTH or level.isEmpty():
+        large = level.filter(F.col("size") > BUCKET)
+        if depth == MAX_DEPTH or large.isEmpty():
             break
-        level = (level.join(texts, "node")
+        alike = _alike(large.join(texts, "node")).checkpoint()
+        whole = large.join(alike, "path", "left_semi")
+        found = found.union(whole.select(F.xxhash64("size", "mark").alias("bucket"), "node", "size"))
+        level = (large.join(alike, "path", "left_anti").select("node", "path").join(texts, "node")
                  .select("node", F.explode(F.when(both, children).otherwise(F.slice(children, 1, 1))).alias("path")).distinct())
     return found.distinct()
 
