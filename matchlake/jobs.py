@@ -138,7 +138,7 @@ def item_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def item_slot_usage(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
-    return analytics.item_slot_usage(land.fact_rows, land.item_rows)
+    return analytics.item_slot_usage(documents.item_slots(land.winners))
 
 
 def queue_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +215,16 @@ def participant_loadout(spark: SparkSession, root: str) -> DataFrame:
 
 # Work selection against history listings.
 
+def _store(spark: SparkSession, job: str, target: str | None) -> TableStore:
+    """The tables below ``target``, which last between runs, or those of a new run folder."""
+    return TableStore(spark, target or run_folder(spark, job))
+
+
+def _players(land: Landing, store: TableStore) -> DataFrame:
+    """Players as the last step left them in the store; the landed player states at first."""
+    return store.read("players") if store.exists("players") else land.table("player_state")
+
+
 def _known(land: Landing) -> DataFrame:
     return players.known_matches(land.facts)
 
@@ -237,16 +247,19 @@ def sync_recent_matches(spark: SparkSession, root: str) -> DataFrame:
     return store.read("worklist", WORKLIST)
 
 
-def backfill_tracked_players(spark: SparkSession, root: str) -> DataFrame:
-    """Pages the resolved seeds' histories until caught up; marks them tracked and stamped."""
+def backfill_tracked_players(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Pages the resolved seeds' histories until caught up; marks them tracked and stamped.
+
+    With ``target``, players are read from and written to the tables in that folder.
+    """
     land = Landing(spark, root)
+    store = _store(spark, "backfill_tracked_players", target)
     resolved = players.resolve_seed_accounts(land.table("seed_accounts"), land.table("accounts"))
-    work, updated = history.backfill_tracked_players(resolved, land.table("player_state"),
+    work, updated = history.backfill_tracked_players(resolved, _players(land, store),
                                                      land.table("match_history"), _known(land), as_of_date(spark))
-    store = TableStore(spark, run_folder(spark, "backfill_tracked_players"))
-    store.replace("worklist", work)
+    store.replace("backfill_worklist", work)
     store.replace("players", updated)
-    return store.read("worklist", PAGED_WORKLIST)
+    return store.read("backfill_worklist", PAGED_WORKLIST)
 
 
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -264,16 +277,20 @@ def tracked_player_coverage(spark: SparkSession, root: str) -> DataFrame:
     return history.tracked_player_coverage(land.table("player_state"), land.table("match_history"), _known(land))
 
 
-def expand_player_frontier(spark: SparkSession, root: str, rounds: int = 50, k: int = 1) -> DataFrame:
-    """Rounds of picking stale players and listing their new matches; writes players and the list."""
+def expand_player_frontier(spark: SparkSession, root: str, rounds: int = 50, k: int = 1,
+                           target: str | None = None) -> DataFrame:
+    """Rounds of picking stale players and listing their new matches; writes players and the list.
+
+    With ``target``, players are read from and written to the tables in that folder.
+    """
     land = Landing(spark, root)
+    store = _store(spark, "expand_player_frontier", target)
     listed, final_players = history.expand_player_frontier(
-        land.table("player_state"), land.table("match_history"), _known(land), land.matches.select("matchid"),
+        _players(land, store), land.table("match_history"), _known(land), land.matches.select("matchid"),
         land.facts.select("puuid", "matchid"), as_of_date(spark), rounds=rounds, k=k)
-    store = TableStore(spark, run_folder(spark, "expand_player_frontier"))
-    store.replace("worklist", listed)
+    store.replace("frontier_worklist", listed)
     store.replace("players", final_players)
-    return store.read("worklist", "round int, puuid string, matchid string, rank int")
+    return store.read("frontier_worklist", "round int, puuid string, matchid string, rank int")
 
 
 # Loads into warehouse tables.
@@ -299,12 +316,17 @@ def _catalog_tables(land: Landing, column: str) -> dict[str, DataFrame]:
     return tables
 
 
-def refresh_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    """Merges the current build's catalogs over the tables built from the previous build."""
+def refresh_catalogs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merges the current build's catalogs over the stored ones; row counts per table.
+
+    Stored are the tables in the folder ``target``, or where it has none, those
+    built from the previous build.
+    """
     land = Landing(spark, root)
-    store = TableStore(spark, run_folder(spark, "refresh_catalogs"))
+    store = _store(spark, "refresh_catalogs", target)
     for name, df in _catalog_tables(land, "previous").items():
-        store.replace(name, df)
+        if not store.exists(name):
+            store.replace(name, df)
     stored = {n: store.read(n) for n in loads.CATALOG_TABLES}
     for name, df in loads.merge_catalogs(stored, _catalog_tables(land, "version")).items():
         store.replace(name, df)
@@ -387,57 +409,62 @@ def export_to_sql_database(spark: SparkSession, root: str, url: str | None = Non
     return jdbc.round_trip(spark, tables, url)
 
 
-def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+def daily_refresh_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The daily run: refresh catalogs, back-fill the seeds, then 50 frontier rounds.
 
+    All steps work on the tables in the folder ``target``: name the same one every
+    day to go on from the last run, or none to start from the landed player states.
     Returns one row per step and written table with its row count.
     """
-    rows = [("refresh_catalogs", r["table_name"], r["row_count"]) for r in refresh_catalogs(spark, root).collect()]
-    rows.append(("backfill_tracked_players", "worklist", backfill_tracked_players(spark, root).count()))
-    rows.append(("expand_player_frontier", "worklist", expand_player_frontier(spark, root).count()))
+    target = target or run_folder(spark, "daily_refresh_run")
+    rows = [("refresh_catalogs", r["table_name"], r["row_count"])
+            for r in refresh_catalogs(spark, root, target).collect()]
+    rows.append(("backfill_tracked_players", "worklist", backfill_tracked_players(spark, root, target).count()))
+    rows.append(("expand_player_frontier", "worklist", expand_player_frontier(spark, root, target=target).count()))
     return spark.createDataFrame(rows, "step string, table_name string, row_count bigint")
 
 
-# Streams.
+# Streams. ``target`` names a folder of the job's own for its tables and progress:
+# a run with the same one reads only documents that landed since the last.
 
-def _stream_root(spark: SparkSession, job: str) -> tuple[TableStore, str]:
-    folder = run_folder(spark, job)
+def _stream_root(spark: SparkSession, job: str, target: str | None) -> tuple[TableStore, str]:
+    folder = target or run_folder(spark, job)
     return TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Streams the landed documents into the four match tables; row counts after all input."""
     from matchlake.streaming import ingest
 
     land = Landing(spark, root)
-    store, ckpt = _stream_root(spark, "incremental_ingest")
+    store, ckpt = _stream_root(spark, "incremental_ingest", target)
     ingest.incremental_ingest(spark, input_path(root, "match_docs"), store, ckpt, land.table("player_state"))
     return loads.table_counts(store, loads.MATCH_TABLES)
 
 
-def hourly_match_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def hourly_match_counts_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from matchlake.streaming import ingest
 
     Landing(spark, root)
-    store, ckpt = _stream_root(spark, "hourly_match_counts_stream")
+    store, ckpt = _stream_root(spark, "hourly_match_counts_stream", target)
     ingest.hourly_match_counts_stream(spark, input_path(root, "match_docs"), store, ckpt)
     return store.read("hourly_match_counts", "hour timestamp, queueid string, matches bigint")
 
 
-def live_champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
+def live_champion_pick_rates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from matchlake.streaming import ingest
 
     Landing(spark, root)
-    store, ckpt = _stream_root(spark, "live_champion_pick_rates")
+    store, ckpt = _stream_root(spark, "live_champion_pick_rates", target)
     ingest.live_champion_pick_rates(spark, input_path(root, "match_docs"), store, ckpt)
     return store.read("live_champion_picks", "hour timestamp, championid int, picks bigint, wins bigint")
 
 
-def streaming_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+def streaming_reject_monitor(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from matchlake.streaming import ingest
 
     Landing(spark, root)
-    store, ckpt = _stream_root(spark, "streaming_reject_monitor")
+    store, ckpt = _stream_root(spark, "streaming_reject_monitor", target)
     ingest.streaming_reject_monitor(spark, input_path(root, "match_docs"), store, ckpt)
     return ingest.rejects_per_hour(store.read("quarantine", "doc_seq bigint, reason string, body string, landed_at timestamp"))
 

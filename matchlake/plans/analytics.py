@@ -86,22 +86,19 @@ def champion_tag_win_rates(fact_rows: DataFrame, tags: DataFrame) -> DataFrame:
 
 def item_popularity(owned_items: DataFrame, items: DataFrame) -> DataFrame:
     """Per item: distinct holders, slot rows, holders' win rate and the catalog name."""
-    per_holder = owned_items.groupBy("itemid", "participantid").agg(
-        F.count(F.lit(1)).alias("_slots"), F.max(F.col("win").cast("int")).alias("_won"))
-    agg = per_holder.groupBy("itemid").agg(
-        F.count(F.lit(1)).alias("participants"), F.sum("_slots").alias("slots"), F.sum("_won").alias("_wins"))
+    # A holder counts at the first slot with the item, so no distinct count is needed.
+    agg = owned_items.groupBy("itemid").agg(
+        F.count(F.when(F.col("first_slot"), 1)).alias("participants"), F.count(F.lit(1)).alias("slots"),
+        F.count(F.when(F.col("first_slot") & F.col("win"), 1)).alias("_wins"))
     named = agg.join(small_side(items.select("itemid", "item_name")), "itemid", "left")
     return named.select("itemid", "item_name", "participants", "slots",
                         ratio("_wins", "participants").alias("win_rate"))
 
 
-def item_slot_usage(fact_rows: DataFrame, item_rows: DataFrame) -> DataFrame:
+def item_slot_usage(item_slots: DataFrame) -> DataFrame:
     """Per slot 0-6: filled rows and the share of unmasked participants filling it."""
-    facts = unmasked(fact_rows).select(F.lit(None).cast("int").alias("item_slot"), F.lit(True).alias("_fact"))
-    slots = item_rows.select("item_slot", F.lit(False).alias("_fact"))
-    both = facts.unionByName(slots)
-    counts = both.agg(F.count(F.when(F.col("_fact"), 1)).alias("_n"),
-                      *[F.count(F.when(F.col("item_slot") == j, 1)).alias(f"_s{j}") for j in range(ITEM_SLOTS)])
+    counts = item_slots.agg(F.count(F.lit(1)).alias("_n"), *[
+        F.count(F.when(F.get("slots", F.lit(j)) != 0, 1)).alias(f"_s{j}") for j in range(ITEM_SLOTS)])
     per_slot = counts.select("_n", F.explode(F.array(*[
         F.struct(F.lit(j).alias("item_slot"), F.col(f"_s{j}").alias("filled")) for j in range(ITEM_SLOTS)])).alias("s"))
     return per_slot.select(F.col("s.item_slot").alias("item_slot"), F.col("s.filled").alias("filled"),
@@ -116,9 +113,10 @@ def queue_daily_activity(winners: DataFrame, queues: DataFrame) -> DataFrame:
     from matchlake.functions.exprs import utc_day
     from matchlake.plans.documents import kept_array
     rows = (winners.filter(F.col("match_time").isNotNull())
-            .select(utc_day("match_time").alias("day"), "queueid", "matchid",
-                    F.explode_outer(kept_array()).alias("p")))
-    j = rows.groupBy("day", "queueid").agg(F.countDistinct("matchid").alias("matches"),
+            .select(utc_day("match_time").alias("day"), "queueid",
+                    F.posexplode_outer(kept_array()).alias("pos", "p")))
+    # A match counts at its first participant, or at the one row it has without any.
+    j = rows.groupBy("day", "queueid").agg(F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("matches"),
                                            F.countDistinct("p.puuid").alias("players"))
     q = small_side(queues.select(F.col("queueid").alias("_qk"), "queue_name"))
     named = j.join(q, queue_key("queueid") == F.col("_qk"), "left")

@@ -185,19 +185,24 @@ def fact_rows(winners: DataFrame) -> DataFrame:
         F.col("gameversion"), F.col("masked"), utc_day("match_time").alias("day"))
 
 
-def owned_item_rows(winners: DataFrame) -> DataFrame:
-    """Filled item slots of unmasked facts with the holder: participantid, itemid,
-    item_slot, puuid, matchid and win."""
+def item_slots(winners: DataFrame) -> DataFrame:
+    """Every unmasked fact with its item slots in one array: null or 0 where a slot is empty."""
     parts = _kept_participants(winners).filter(~F.col("masked"))
-    slots = F.array(*[F.col("p")[f"item{j}"] for j in range(ITEM_SLOTS)])
-    exploded = parts.select(
+    return parts.select(
         F.concat(F.col("p.puuid"), F.col("matchid")).alias("participantid"),
         F.col("p.puuid").alias("puuid"), "matchid",
         F.coalesce(F.col("p.win"), F.lit(False)).alias("win"),
-        F.posexplode(slots).alias("item_slot", "itemid"))
+        F.array(*[F.col("p")[f"item{j}"] for j in range(ITEM_SLOTS)]).alias("slots"))
+
+
+def owned_item_rows(winners: DataFrame) -> DataFrame:
+    """Filled item slots of unmasked facts with the holder: participantid, itemid,
+    item_slot, puuid, matchid, win and whether it is the holder's first slot with that item."""
+    exploded = item_slots(winners).select("*", F.posexplode("slots").alias("item_slot", "itemid"))
     return (exploded.filter(F.col("itemid").isNotNull() & (F.col("itemid") != 0))
             .select("participantid", "itemid", F.col("item_slot").cast("int").alias("item_slot"),
-                    "puuid", "matchid", "win"))
+                    "puuid", "matchid", "win",
+                    (F.array_position("slots", F.col("itemid")) == F.col("item_slot") + 1).alias("first_slot")))
 
 
 def participant_item_rows(winners: DataFrame) -> DataFrame:

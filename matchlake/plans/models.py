@@ -161,24 +161,23 @@ CHURN_CUT = dt.date(2026, 6, 1)
 
 def churn_features(fact_rows: DataFrame, cut: dt.date = CHURN_CUT) -> DataFrame:
     """Per player active in the 60 days before ``cut``: features from before it and the label."""
-    facts = fact_rows.filter(F.col("day").isNotNull())
-    before = facts.filter(F.col("day") < F.lit(cut))
-    active = before.filter(F.col("day") >= F.date_sub(F.lit(cut), 60)).select("puuid").distinct()
-    after = (facts.filter((F.col("day") >= F.lit(cut)) & (F.col("day") < F.date_add(F.lit(cut), 30)))
-             .select("puuid").distinct().withColumn("_back", F.lit(1)))
-    recent = F.col("day") >= F.date_sub(F.lit(cut), 14)
-    feats = before.join(active, "puuid", "left_semi").groupBy("puuid").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count(F.when(recent, 1)).alias("games_14d"),
-        F.count(F.when(F.col("day") >= F.date_sub(F.lit(cut), 30), 1)).alias("games_30d"),
-        F.count(F.when(F.col("day") >= F.date_sub(F.lit(cut), 60), 1)).alias("games_60d"),
-        F.datediff(F.lit(cut), F.max("day")).alias("recency"),
-        F.datediff(F.lit(cut), F.min("day")).alias("tenure"),
-        F.countDistinct("day").alias("active_days"),
-        ratio(F.count(F.when(F.col("win"), 1)), F.count(F.lit(1))).alias("win_rate"))
-    return (feats.join(after, "puuid", "left")
-            .withColumn("label", F.col("_back").isNull().cast("double")).drop("_back")
-            .na.fill(0.0, subset=["win_rate"]))
+    # Days first: however many facts a player has, few rows per task reach the shuffle.
+    daily = (fact_rows.filter(F.col("day") < F.date_add(F.lit(cut), 30)).groupBy("puuid", "day")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("win"), 1)).alias("won")))
+    before = F.col("day") < F.lit(cut)
+
+    def games(days: int):
+        return F.coalesce(F.sum(F.when(before & (F.col("day") >= F.date_sub(F.lit(cut), days)), F.col("n"))), F.lit(0))
+
+    total = F.sum(F.when(before, F.col("n")))
+    return (daily.groupBy("puuid").agg(
+        total.alias("games"), games(14).alias("games_14d"), games(30).alias("games_30d"), games(60).alias("games_60d"),
+        F.datediff(F.lit(cut), F.max(F.when(before, F.col("day")))).alias("recency"),
+        F.datediff(F.lit(cut), F.min(F.when(before, F.col("day")))).alias("tenure"),
+        F.count(F.when(before, 1)).alias("active_days"),
+        ratio(F.sum(F.when(before, F.col("won"))), total).alias("win_rate"),
+        (F.count(F.when(~before, 1)) == 0).cast("double").alias("label"))
+        .filter(F.col("games_60d") > 0))
 
 
 def churn_risk_model(fact_rows: DataFrame, cut: dt.date = CHURN_CUT) -> DataFrame:

@@ -57,11 +57,15 @@ def width_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, value, length, width) for text longer than its width, in characters."""
     out = None
     for name, df in tables.items():
-        for column, width in TABLES[name].widths.items():
-            bad = (df.select(F.col(column).alias("value")).filter(F.char_length("value") > width).distinct()
-                   .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value",
-                           F.char_length("value").cast("int").alias("length"), F.lit(width).alias("width")))
-            out = bad if out is None else out.unionByName(bad)
+        if not TABLES[name].widths:
+            continue
+        values = F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"),
+                                    F.char_length(column).cast("int").alias("length"), F.lit(width).alias("width"))
+                           for column, width in TABLES[name].widths.items()])
+        # All columns of a table in one scan; only values that are too long leave the array.
+        bad = (df.select(F.inline(F.filter(values, lambda v: v["length"] > v["width"]))).distinct()
+               .select(F.lit(name).alias("table_name"), "*"))
+        out = bad if out is None else out.unionByName(bad)
     return out
 
 

@@ -17,13 +17,9 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "matchlake.warehouse"
 AS_OF_CONF = "matchlake.asOf"
+AS_OF_VARIABLE = "MATCHLAKE_AS_OF"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# The day the landed inputs describe: stored players were refreshed within the
-# 45 days before it and match times end on it. Jobs use it unless the session
-# sets matchlake.asOf or the caller passes as_of.
-SNAPSHOT_DATE = dt.date(2026, 7, 1)
-
 
 def build_session(master: str | None = None, app_name: str = "matchlake",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -102,14 +98,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def as_of_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
-    """Resolves the processing date: argument, then session setting, then snapshot."""
-    if as_of is None:
-        try:
-            as_of = spark.conf.get(AS_OF_CONF)
-        except Exception:
-            as_of = None
-    if as_of is None:
-        return SNAPSHOT_DATE
+    """The processing date: the argument, the session setting, the environment's, or today in UTC."""
+    as_of = as_of or spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+    if not as_of:
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, str):
         return dt.date.fromisoformat(as_of)
     return as_of

@@ -20,6 +20,7 @@ def data_dir() -> Path:
 def spark():
     s = build_session("local[4]", app_name="matchlake-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
+    s.conf.set("matchlake.asOf", "2026-07-01")  # the day that the sample tables end on
     yield s
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from matchlake import jobs
 from matchlake.plans.landing import Landing
-from matchlake.session import SNAPSHOT_DATE
+from matchlake.session import as_of_date
 
 import compare
 from conftest import data_dir
@@ -134,7 +134,7 @@ def test_frontier_matches_a_direct_simulation(spark, root):
         worklist[p] = [(m, r) for r, m in enumerate(top) if (p, m) not in known]
     stored = {p for p, _ in state}
     dates = dict(state)
-    as_of = SNAPSHOT_DATE
+    as_of = as_of_date(spark)
 
     def stale(p):
         return dates.get(p) is None or (as_of - dates[p]).days > 10

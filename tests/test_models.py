@@ -62,3 +62,17 @@ def test_win_model_scores_held_out_facts(land):
     test_facts = models.unmasked(land.fact_rows).filter(models.is_test_match())
     assert out.count() == test_facts.count()
     assert out.filter(~F.col("p_win").between(0, 1)).count() == 0
+
+
+def test_win_model_finds_a_planted_signal(land):
+    # Made-up kills: winners have six more on average.
+    facts = land.fact_rows.withColumn("kills", (F.when(F.col("win"), 6).otherwise(0) + F.pmod(F.hash("participantid"), F.lit(8))).cast("int"))
+    df = models.win_prediction_model(facts).join(facts.select("participantid", "win"), "participantid").toPandas()
+    assert auc(df.win, df.p_win) >= 0.9
+
+
+def test_draft_model_finds_a_planted_signal(land):
+    # Made-up picks: winners choose among champions 1 to 4, losers among 3 to 6.
+    facts = land.fact_rows.withColumn("championid", (F.when(F.col("win"), 1).otherwise(3) + F.pmod(F.hash("participantid"), F.lit(4))).cast("int"))
+    df = models.draft_win_model(facts).toPandas()
+    assert auc(df.team_win, df.p_win) >= 0.9
