@@ -6,10 +6,12 @@ class. The most frequent tokens have classes of their own, other frequent tokens
 are grouped by the frequent token that they follow most often, and the rest form
 the rare class, where a token's share comes from its corpus count.
 
-Token counts cover the whole training part. The dictionary of frequent tokens is
-bounded and sent to the tasks; rare tokens meet their counts in a join. The
-softmax is fitted on SAMPLE_DOCS training documents: in each round every task
-runs gradient steps over its share and the weights are averaged.
+Token counts, word classes and softmax all learn from every training document.
+The dictionary of frequent tokens is bounded and sent to the tasks; rare tokens
+meet their counts in a join. In each round of the softmax every task runs
+gradient steps over its share of the documents. The tasks' weights are then
+averaged block by block in Spark, each weight row by how often a task used it, so
+what a single task has seen counts in full and only one set of weights returns.
 """
 
 from __future__ import annotations
@@ -27,8 +29,6 @@ from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.landed import read_input
 
 FREQUENT = 1 << 18
-SAMPLE_DOCS = 6000
-SAMPLE_TASKS = 8
 ROUNDS = 3
 STEP_TOKENS = 2048
 RATE = 0.5
@@ -37,6 +37,7 @@ SINGLE = 31  # classes of one token; as many classes of their followers
 CLASSES = 2 * SINGLE + 2
 OTHER, RARE = CLASSES - 2, CLASSES - 1
 BUCKETS = 1 << 14
+BLOCK = 16  # weight rows that are averaged together
 END = np.uint64(1)
 
 
@@ -75,29 +76,43 @@ def features_of(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.stack([mix64(k + np.uint64((i + 1) << 40)) >> np.uint64(50) for i, k in enumerate(kinds)], axis=1).astype(np.int64)
 
 
-def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """log P(class | features) for every class; the last weight row is the bias."""
-    scores = weights[features].sum(1) + weights[-1]
+def class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Score of every class, at most 0, before normalisation; the last weight row is the bias."""
+    scores = weights.take(features[:, 0], axis=0)
+    for kind in features.T[1:]:
+        scores += weights.take(kind, axis=0)
+    scores += weights[-1]
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
-def _fit(weights: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _sums(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Sum of rows[begin:end] for every pair; several times faster than reduceat for short runs."""
+    total, size = rows[begin], end - begin
+    for n in range(1, 8):
+        longer = np.flatnonzero(size > n)
+        total[longer] += rows[begin[longer] + n]
+    for i in np.flatnonzero(size > 8):
+        total[i] += rows[begin[i] + 8:end[i]].sum(0)
+    return total
+
+
+def _fit(weights: np.ndarray, used: np.ndarray, features: np.ndarray, target: np.ndarray) -> None:
     """Gradient steps over the tokens in order, with a rate per weight row that falls with use."""
-    weights, used = weights.copy(), np.ones(len(weights), dtype=np.float32)
     for low in range(0, len(target), STEP_TOKENS):
         rows, own = features[low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
-        slope = -np.exp(class_log_odds(weights, rows))
+        slope = np.exp(class_scores(weights, rows))
+        slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(own)), own] += 1
-        flat = rows.ravel()
+        flat = rows.ravel().astype(np.uint16)
         order = np.argsort(flat, kind="stable")
-        row, begin = np.unique(flat[order], return_index=True)
-        total = np.add.reduceat(slope[order // rows.shape[1]], begin, axis=0)
-        used[row] += np.diff(np.append(begin, len(flat)))
-        weights[row] += RATE * total / np.sqrt(used[row])[:, None]
+        ranked = flat[order]
+        begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        end, row = np.append(begin[1:], len(flat)), ranked[begin]
+        used[row] += end - begin
+        weights[row] += _sums(slope.take(order // rows.shape[1], axis=0), begin, end) * (RATE / np.sqrt(used[row])).astype(np.float32)[:, None]
         used[-1] += len(own)
         weights[-1] += RATE * slope.sum(0) / np.sqrt(used[-1])
-    return weights
 
 
 def held_out(doc_id: Column) -> Column:
@@ -117,13 +132,6 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _sample(docs: DataFrame) -> DataFrame:
-    """About SAMPLE_DOCS rows (all, if there are no more), the same in every run."""
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return chosen.select("text").repartition(SAMPLE_TASKS).checkpoint()
-
-
 def _least_count(counts: DataFrame) -> int:
     """The count from which on no more than FREQUENT tokens are left.
 
@@ -139,8 +147,8 @@ def _least_count(counts: DataFrame) -> int:
     return least
 
 
-def _dictionary(counts: DataFrame, sample: DataFrame) -> Dictionary:
-    """The most frequent tokens; classes come from what they follow in the sample."""
+def _dictionary(counts: DataFrame, docs: DataFrame) -> Dictionary:
+    """The most frequent tokens; classes come from what they follow in ``docs`` (text)."""
     top = counts.filter(F.col("n") >= _least_count(counts)).toPandas().sort_values(["n", "token"], ascending=[False, True])
     by_count = top["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(by_count)
@@ -153,7 +161,7 @@ def _dictionary(counts: DataFrame, sample: DataFrame) -> Dictionary:
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for low, high in slices(texts):
+            for low, high in slices(texts, 8 << 20):
                 tokens, text = tokens_of(texts[low:high])
                 row = words.find(tokens)
                 before = single[row[:-1]]
@@ -161,39 +169,61 @@ def _dictionary(counts: DataFrame, sample: DataFrame) -> Dictionary:
                 pair, n = np.unique(row[1:][used] * SINGLE + before[used], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
 
-    pairs = sample.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values(["n", "pair"])
+    # Each token's most frequent predecessor is chosen before anything is gathered.
+    pairs = docs.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    before = F.col("pair") % SINGLE
+    chosen = (pairs.groupBy(F.expr(f"pair div {SINGLE}").alias("token")).agg(F.max(F.struct("n", before.alias("before")))["before"].alias("before"))
+              .toPandas())
     classes = np.full(len(hashes), OTHER)
-    pair = pairs["pair"].to_numpy(dtype=np.int64)
-    classes[pair // SINGLE] = SINGLE + pair % SINGLE  # the last, most frequent one stays
+    classes[chosen["token"].to_numpy(dtype=np.int64)] = SINGLE + chosen["before"].to_numpy(dtype=np.int64)
     classes = np.where(single[:-1] >= 0, single[:-1], classes)
     size = np.bincount(classes, counted, CLASSES)
     return Dictionary(hashes, counted, classes, np.log10(counted / size[classes]))
 
 
-def _train(sample: DataFrame, words: Dictionary) -> np.ndarray:
-    """Softmax weights: ROUNDS times, the mean of what the tasks reach from the last mean."""
-    spark = sample.sparkSession
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, weights) from all tasks' (block, weights, used), each row weighted by its use."""
+    total: dict[int, np.ndarray] = {}
+    uses: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, weights, used in zip(*(c.to_pylist() for c in batch.columns)):
+            n = np.frombuffer(used, dtype=np.float32).astype(np.float64)
+            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), CLASSES) * n[:, None]
+            total[block] = total.get(block, 0) + part
+            uses[block] = uses.get(block, 0) + n
+    means = [(total[b] / np.maximum(uses[b], 1)[:, None]).astype(np.float32).tobytes() for b in total]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(means, pa.binary())], names=["block", "weights"])
+
+
+def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
+    """Softmax weights after ROUNDS passes over ``docs`` (text), each from the last one's mean."""
+    spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(words)
     weights = np.zeros((BUCKETS + 1, CLASSES), dtype=np.float32)
     for _ in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = start.value, 0
+            own, used = start.value.copy(), np.ones(BUCKETS + 1, dtype=np.float64)
             for batch in batches:
                 texts = batch.column(0).to_pylist()
                 for low, high in slices(texts):
                     tokens, text = tokens_of(texts[low:high])
                     row = shared.value.find(tokens)
-                    own = _fit(own, features_of(tokens, text), np.where(row >= 0, shared.value.classes[row], RARE))
-                    seen += len(tokens)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([own.astype(np.float16).tobytes()])], names=["weights"])
-
-        got = [np.frombuffer(r[0], dtype=np.float16) for r in sample.mapInArrow(fit, "weights binary").collect()]
-        if not got:
-            break
-        weights = np.mean(got, axis=0, dtype=np.float32).reshape(weights.shape)
+                    _fit(own, used, features_of(tokens, text), np.where(row >= 0, shared.value.classes[row], RARE))
+            seen = (used - 1).astype(np.float32)
+            blocks = [b for b in range(0, BUCKETS + 1, BLOCK) if seen[b:b + BLOCK].any()]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([b // BLOCK for b in blocks], pa.int32()), pa.array([own[b:b + BLOCK].tobytes() for b in blocks], pa.binary()),
+                pa.array([seen[b:b + BLOCK].tobytes() for b in blocks], pa.binary())], names=["block", "weights", "used"])
+
+        means = (docs.mapInArrow(fit, "block int, weights binary, used binary").repartition("block")
+                 .mapInArrow(_average, "block int, weights binary"))
+        weights = weights.copy()
+        for r in means.collect():
+            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, CLASSES)
+            weights[r["block"] * BLOCK:r["block"] * BLOCK + len(part)] = part
+        start.unpersist()
     return weights
 
 
@@ -208,9 +238,8 @@ def score(docs: DataFrame) -> DataFrame:
     known = docs.filter(~held_out(F.col("doc_id")))
     counts = token_counts(known).checkpoint()
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sample = _sample(known)
-    words = _dictionary(counts, sample)
-    weights = _train(sample, words)
+    words = _dictionary(counts, known.select("text"))
+    weights = _train(known.select("text"), words)
     rare_mass = float(np.log10(n - words.counts.sum() + v - len(words.hashes) + 1))
     shared = docs.sparkSession.sparkContext.broadcast((words, weights))
 
@@ -227,7 +256,8 @@ def score(docs: DataFrame) -> DataFrame:
                 features, log_odds = features_of(tokens, text), np.empty(len(tokens))
                 for at in range(0, len(tokens), 1 << 14):
                     part = slice(at, at + (1 << 14))
-                    log_odds[part] = class_log_odds(weights, features[part])[np.arange(len(kind[part])), kind[part]]
+                    scores = class_scores(weights, features[part])
+                    log_odds[part] = scores[np.arange(len(scores)), kind[part]] - np.log(np.exp(scores).sum(1))
                 log_odds /= np.log(10)
                 inside = np.zeros(len(tokens))
                 inside[found] = words.share[row[found]]

@@ -1,5 +1,6 @@
 import collections
 import math
+import random
 import zlib
 
 import pytest
@@ -29,5 +30,21 @@ def test_counts_by_hand_and_gain_on_held_out_text(documents, words):
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
 
 
+def test_a_single_document_of_many_teaches_its_word_order(documents):
+    # Made-up text: in each of 30 documents among 20,000 others, a marker word is always followed by the same common word.
+    rng = random.Random(3)
+    common = [f"c{i}" for i in range(10)]
+    held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(21_000)]
+    learnt, unseen = (iter([i for i in range(20_000, 21_000) if held[i] == h]) for h in (False, True))
+    rows = [(i, " ".join(rng.choices(common, k=8)), "s") for i in range(20_000)]
+    pairs = []
+    for n in range(30):
+        right, wrong = (" ".join([f"marker{n} {common[k % 10]}"] * 40) for k in (n, n + 5))
+        pairs.append((next(unseen), next(unseen)))
+        rows += [(next(learnt), right, "t"), (pairs[-1][0], right, "t"), (pairs[-1][1], wrong, "t")]
+    got = {r["doc_id"]: r["score"] for r in language_model.score(documents(rows)).filter("doc_id >= 20000").collect()}
+    assert all(got[a] > got[b] + 5 for a, b in pairs)
+
+
 def test_empty_table(documents):
     assert language_model.score(documents([])).count() == 0
