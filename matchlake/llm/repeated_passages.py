@@ -3,8 +3,9 @@
 A gear hash rolls over the words of a text; a chunk ends where it falls below a
 limit. Since the hash sees only the last few words, an insertion shifts no cut
 but those next to it, and a shared passage falls into the same chunks in every
-document. Chunks are compared by digest, and a run of chunks that all occur in
-other documents too is a repeated passage.
+document. Single chunks are short enough to be common phrases, so windows of
+consecutive chunks, each as long as the shortest passage, are compared by digest.
+A run of windows that one other document holds too is a repeated passage.
 """
 
 from __future__ import annotations
@@ -58,46 +59,73 @@ def chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return words.text[start], place[start], end - start, mix64(digest)
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
+def windows(texts: list[str | None], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, word after the last, digest) of the shortest runs of chunks with ``min_words`` words.
+
+    One begins at every chunk that enough words follow; one more per text reaches its end.
+    """
+    text, first, size, digest = chunks(texts)
+    n = len(text)
+    words = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    begin, limit = np.arange(n), np.searchsorted(text, text, side="right")
+    end = np.searchsorted(words, words[:-1] + min_words)
+    fits = end <= limit
+    begin, end, limit = begin[fits], end[fits], limit[fits]
+    last = np.concatenate([limit[1:] != limit[:-1], [True]])[:len(begin)]
+    more = np.flatnonzero(last & (end < limit))
+    begin, end = np.insert(begin, more + 1, begin[more]), np.insert(end, more + 1, limit[more])
+    # Polynomial hash of the chunks' digests, from one running sum.
+    base = 0x9E3779B97F4A7C15
+    up = np.cumprod(np.full(n, base, dtype=np.uint64))
+    down = np.cumprod(np.full(n, pow(base, -1, 1 << 64), dtype=np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digest * up, dtype=np.uint64)])
+    mixed = mix64((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    return text[begin], first[begin], first[begin] + words[end] - words[begin], mixed
+
+
+def _with_windows(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for low, high in slices(texts):
-                text, first, size, digest = chunks(texts[low:high])
+                text, first, until, digest = windows(texts[low:high], min_words)
                 begin = pa.array(np.searchsorted(text, np.arange(high - low + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
                     pa.ListArray.from_arrays(begin, pa.array(digest.view(np.int64))),
                     pa.ListArray.from_arrays(begin, pa.array(first, pa.int32())),
-                    pa.ListArray.from_arrays(begin, pa.array(size, pa.int32()))],
-                    names=["row", "doc_id", "digest", "first", "size"])
+                    pa.ListArray.from_arrays(begin, pa.array(until, pa.int32()))],
+                    names=["row", "doc_id", "digest", "first", "until"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-            .mapInArrow(run, f"row long, doc_id {kind}, digest array<long>, first array<int>, size array<int>"))
+            .mapInArrow(run, f"row long, doc_id {kind}, digest array<long>, first array<int>, until array<int>"))
 
 
 def passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, first_word, n_words, first_doc_id) of every passage that other rows hold too.
+    """(doc_id, first_word, n_words, first_doc_id) of every passage that another row holds too.
 
-    ``first_doc_id`` is the least id among the documents that hold the passage's
-    beginning; where it equals doc_id, this is the copy to keep. Copies of whole
-    documents are passages as well. Null and empty texts have none.
+    ``first_doc_id`` is the least id among the documents that hold the passage;
+    where it equals doc_id, this is the copy to keep. A passage ends where that
+    document, or for the copy to keep the one it is compared with, changes, so
+    neighbouring passages can overlap. Copies of whole documents are passages as
+    well. Null and empty texts have none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = _with_chunks(docs).checkpoint()
+    rows = _with_windows(docs, min_words).checkpoint()
     each = rows.select("row", "doc_id", F.posexplode("digest").alias("n", "digest"))
-    shared = (each.groupBy("digest").agg(F.min("row").alias("least"), F.max("row").alias("most"), F.min("doc_id").alias("first_doc_id"))
-              .filter("least < most").select("digest", "first_doc_id"))
-    in_text = Window.partitionBy("row").orderBy("n")
-    runs = (each.drop("doc_id").join(shared, "digest").select("row", "n", "first_doc_id")
-            .withColumn("run", F.col("n") - F.row_number().over(in_text))
-            .groupBy("row", "run").agg(F.min("n").alias("a"), F.max("n").alias("b"), F.min_by("first_doc_id", "n").alias("first_doc_id")))
+    shared = (each.groupBy("digest").agg(F.min("row").alias("least"), F.max("row").alias("most"),
+                                         F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+              .filter("least < most").drop("least", "most"))
+    other = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id"))
+    same = ["row", "first_doc_id", "other"]
+    runs = (each.join(shared, "digest").select("row", "n", "first_doc_id", other.alias("other"))
+            .withColumn("run", F.col("n") - F.row_number().over(Window.partitionBy(*same).orderBy("n")))
+            .groupBy(*same, "run").agg(F.min("n").alias("a"), F.max("n").alias("b")))
     first = F.get("first", F.col("a"))
-    return (runs.join(rows.drop("digest"), "row")
-            .select("doc_id", first.cast("bigint").alias("first_word"),
-                    (F.get("first", F.col("b")) + F.get("size", F.col("b")) - first).cast("bigint").alias("n_words"), "first_doc_id")
-            .filter(F.col("n_words") >= min_words))
+    return runs.join(rows.drop("digest"), "row").select(
+        "doc_id", first.cast("bigint").alias("first_word"),
+        (F.get("until", F.col("b")) - first).cast("bigint").alias("n_words"), "first_doc_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

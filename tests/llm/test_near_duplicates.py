@@ -58,3 +58,14 @@ def test_shared_passages_are_found_and_others_left(documents, words):
     got = repeated_passages.passages(documents(rows)).collect()
     assert {r["doc_id"] for r in got} == set(range(120))
     assert all(r["first_doc_id"] == r["doc_id"] // 2 * 2 and r["n_words"] <= 52 for r in got)
+
+
+def test_short_phrases_of_several_documents_are_no_passage(documents, words):
+    text, passage = words(80, 1), words(60, 2)
+    rows = [(100, " ".join(text), "s")] + [(200 + i, " ".join(text[i:i + 14]), "s") for i in range(0, 67, 3)]
+    # The lowest id only shares a phrase with the passage; one of the two real copies has to be kept.
+    rows += [(1, " ".join(words(20, 3) + passage[:14]), "s")] + [(i, " ".join(words(20, i) + passage), "s") for i in (10, 11)]
+    got = repeated_passages.passages(documents(rows)).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in got} == {(10, 10), (11, 10)}
+    # Both copies end with the passage; its first words lie in a chunk that begins before it.
+    assert all(r["first_word"] + r["n_words"] == 80 and 40 < r["n_words"] <= 60 for r in got)
