@@ -2,8 +2,8 @@
 
 Fixed patterns mark key assignments, access-key ids and long hexadecimal
 strings. Wider patterns propose further candidates. A value that appears under
-many owners is a copied example or placeholder; one that stays with its owner
-looks like a live credential. Owners and repositories are counted over the whole
+many owners or in many repositories is a copied example or placeholder; one that
+stays with its owner in a few places looks like a live credential. Owners and repositories are counted over the whole
 corpus by the value's hash, so no value itself crosses the network.
 """
 
@@ -28,6 +28,8 @@ KINDS = ("assign", "access", "hex")
 
 # A value with more owners than this is taken for a widely copied example.
 MAX_OWNERS = 2
+# So is one in more repositories than this, even if they all have the same owner.
+MAX_REPOSITORIES = 10
 # Bits per character below which a proposed value is no random credential.
 MIN_ENTROPY = 3.0
 
@@ -85,35 +87,37 @@ _CANDIDATES = "array<struct<kind:string,start:int,end:int,value:bigint,open:bool
 def ownership(found: DataFrame) -> DataFrame:
     """(value, owners, repositories) from rows of (value, owner, repository).
 
-    Counts are built up by value and owner first, so a value that fills a large
-    part of the corpus is reduced before its rows meet.
+    Both are exact counts of distinct values; nulls do not count. Repeated rows are
+    reduced in each task, so a value that fills a large part of the corpus is small
+    before its rows meet.
     """
-    return (found.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("n"))
-            .groupBy("value").agg(F.count("owner").alias("owners"), F.sum("n").alias("repositories")))
+    return found.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
 
 
 def find(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans, n_live) for rows of (doc_id, text, source).
 
-    A document's source is the owner, the document itself the repository.
-    ``spans`` adds the proposals whose value stays with few owners to the fixed
-    matches; ``n_live`` counts all values that do. A null source is no owner, so
-    a value seen only there counts as unshared. Null texts have no spans.
+    A document's source is the owner. Its text is the repository, so copies of one
+    text count once. ``spans`` adds the proposals whose value stays with few owners
+    and repositories to the fixed matches; ``n_live`` counts all values that do. A
+    null source is no owner. Null texts have no spans.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            got = pa.array([candidates(t) for t in batch.column(2).to_pylist()], type=pa.list_(_CANDIDATE))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), got], names=["doc_id", "source", "found"])
+            got = pa.array([candidates(t) for t in batch.column(3).to_pylist()], type=pa.list_(_CANDIDATE))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], got], names=["doc_id", "source", "repository", "found"])
 
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["source"], T.StructField("found", T._parse_datatype_string(_CANDIDATES))])
-    rows = docs.select("doc_id", "source", "text").mapInArrow(scan, schema)
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["source"], T.StructField("repository", T.LongType()),
+                           T.StructField("found", T._parse_datatype_string(_CANDIDATES))])
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("repository"), "text").mapInArrow(scan, schema)
     # The row number is kept with the rows, so later steps see the same one.
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    each = rows.filter(F.size("found") > 0).select("row", F.col("source").alias("owner"), F.explode("found").alias("f"))
-    owners = ownership(each.select("f.value", "owner", F.col("row").alias("repository")))
-    live = (each.select("row", "f", F.col("f.value").alias("value")).join(owners.filter(F.col("owners") <= MAX_OWNERS), "value")
+    each = rows.filter(F.size("found") > 0).select("row", F.col("source").alias("owner"), "repository", F.explode("found").alias("f"))
+    few = ownership(each.select("f.value", "owner", "repository")).filter(
+        (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES))
+    live = (each.select("row", "f", F.col("f.value").alias("value")).join(few, "value")
             .groupBy("row").agg(F.collect_list("f").alias("live")))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast(_CANDIDATES)

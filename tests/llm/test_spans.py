@@ -60,3 +60,11 @@ def test_copied_examples_are_told_from_live_values(documents):
     got = {r["doc_id"]: r for r in secrets.find(documents(rows)).collect()}
     assert [(s["kind"], s["start"], s["end"]) for s in got[1]["spans"]] == [("access", 7, 47)] and got[1]["n_live"] == 1
     assert all(not got[i]["spans"] and got[i]["n_live"] == 0 for i in (2, 7, 9))
+
+
+def test_an_example_copied_within_one_source_is_not_live(documents):
+    # Both keys are made up; the first stands in 40 different texts, the second in 40 copies of one text.
+    example, live = "ghp_" + "Z9y8X7w6V5u4" * 3, "ghp_" + "a1B2c3D4e5F6" * 3
+    rows = [(i, f"page {i} says {example}", "one") for i in range(40)] + [(100 + i, f"export {live}", "one") for i in range(40)]
+    for r in secrets.find(documents(rows)).collect():
+        assert (len(r["spans"]), r["n_live"]) == ((1, 1) if r["doc_id"] >= 100 else (0, 0))
