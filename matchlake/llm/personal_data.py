@@ -1,9 +1,10 @@
 """Finds personal data with fixed patterns and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-They miss other spellings of the same entity, such as a phone number written
-again without its country code. Those mentions are nodes of a random field next
-to the pattern matches: neighbours in the text are linked, and so are distant
+They miss other spellings, such as a phone number without its country code or an
+address with its signs written out. Those mentions are nodes of a random field
+next to the pattern matches. Their own form and the words before them can name
+their kind. Neighbours in the text are linked, and so are distant
 mentions with equal digits or letters, which should carry the same label. Loopy
 message passing over all documents of a batch at once gives every mention its
 label.
@@ -31,6 +32,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 # How often a mention of an entity is expected to escape the patterns.
 MISS_RATE = 0.05
+# How often a mention is none although its form or the words before it name its
+# kind; small, so that it holds against repetitions that nothing else supports.
+CUE_ERROR = 1e-6
 # Equal mentions that agree on their kind, seen before any are counted.
 EQUAL_PRIOR = 200
 ROUNDS = 25
@@ -49,6 +53,11 @@ _DIGITS = re.compile(r"[0-9]{7,}|\(?[0-9]{1,6}\)?(?:[ ./-]{1,2}\(?[0-9]{1,6}\)?)
 _WRITTEN_OUT = re.compile(r"[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]+)+", re.I | re.A)
 _SIGNS = re.compile(r" ?[(\[](at|dot)[)\]] ?", re.I | re.A)
 
+# What comes before a phone number in the same sentence, and dates, which are none.
+_PHONE_CUE = re.compile(r"\b(?:tele)?(?:phone|call|tel|mobile|cell|fax|dial|sms|whatsapp)\b\.?[^0-9.!?\n]{0,24}$", re.I | re.A)
+_CUE_REACH = 40
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-./ ]?)[01]?[0-9]\1[0-3]?[0-9](?![0-9])|[0-3]?[0-9]([-./ ])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
+
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -99,9 +108,7 @@ def _key(kind: str, mention: str) -> str:
 
 
 def open_mentions(text: str | None, found: list[Span]) -> list[Span]:
-    """Mentions that could name an entity of ``found`` in another spelling."""
-    if not found:
-        return []
+    """Mentions outside ``found`` that could name an entity in another spelling."""
     text = text or ""
     other = [("phone", m.start(), m.end()) for m in _DIGITS.finditer(text) if 7 <= len(_plain(m[0])) <= 19]
     if "at)" in (low := text.lower()) or "at]" in low:
@@ -109,14 +116,24 @@ def open_mentions(text: str | None, found: list[Span]) -> list[Span]:
     return outside(other, found)
 
 
-_NODE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("key", pa.string()), ("open", pa.bool_())])
-_NODES = "array<struct<kind:string,start:int,end:int,key:string,open:boolean>>"
+def has_cue(text: str, span: Span) -> bool:
+    """Whether an open mention's form or context names its kind: written-out signs, or a word for phoning before 7 to 15 digits."""
+    kind, start, end = span
+    if kind == "email":
+        return True
+    mention = text[start:end]
+    return (_PHONE_CUE.search(text[max(0, start - _CUE_REACH):start]) is not None
+            and len(_plain(mention)) <= 15 and not _DATE.match(mention.lstrip("(")))
+
+
+_NODE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("key", pa.string()), ("open", pa.bool_()), ("cue", pa.bool_())])
+_NODES = "array<struct<kind:string,start:int,end:int,key:string,open:boolean,cue:boolean>>"
 
 
 def _nodes(text: str | None) -> list[dict]:
     found = pattern_spans(text)
     both = [(s, False) for s in found] + [(s, True) for s in open_mentions(text, found)]
-    return [{"kind": k, "start": a, "end": b, "key": _key(k, text[a:b]), "open": free}
+    return [{"kind": k, "start": a, "end": b, "key": _key(k, text[a:b]), "open": free, "cue": free and has_cue(text, (k, a, b))}
             for (k, a, b), free in sorted(both, key=lambda x: x[0][1:])]
 
 
@@ -178,7 +195,9 @@ def label(docs: list[list[dict]], model: dict[str, np.ndarray]) -> list[np.ndarr
         first: dict[str, int] = {}
         for i, n in enumerate(nodes, base):
             own = np.full(5, 1e-9)
-            if n["open"]:
+            if n["cue"]:
+                own[0], own[1 + KINDS.index(n["kind"])] = CUE_ERROR, 1 - CUE_ERROR
+            elif n["open"]:
                 able = np.array([k == "email" if n["kind"] == "email" else k != "email" for k in KINDS])
                 own[0] = 1 - MISS_RATE
                 own[1:][able] = MISS_RATE * model["prior"][able] / model["prior"][able].sum()

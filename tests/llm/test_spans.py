@@ -68,3 +68,11 @@ def test_an_example_copied_within_one_source_is_not_live(documents):
     rows = [(i, f"page {i} says {example}", "one") for i in range(40)] + [(100 + i, f"export {live}", "one") for i in range(40)]
     for r in secrets.find(documents(rows)).collect():
         assert (len(r["spans"]), r["n_live"]) == ((1, 1) if r["doc_id"] >= 100 else (0, 0))
+
+
+def test_mentions_are_found_without_a_pattern_match_beside_them(documents):
+    texts = ["Write to ann (at) mail.example.com soon", "Please call me at 499 555 6503 or later 499 555 6503",
+             "Order 499 555 6503 has shipped", "They call it off on 2024-05-17"]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.masked(documents(rows)).collect()}
+    assert masked == {0: "Write to <email> soon", 1: "Please call me at <phone> or later <phone>", 2: texts[2], 3: texts[3]}
