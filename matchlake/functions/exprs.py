@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The game mode whose per-player statistics are not comparable and are masked.
 MASKED_MODE = "STRAWBERRY"
@@ -23,6 +24,22 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_json(body: str | Column, schema: T.DataType) -> Column:
+    """The body read as one JSON value, or null unless nothing but blanks surrounds that value.
+
+    Spark's parser stops after the first complete value and ignores what follows.
+    So the body is wrapped as the only element of an array inside an object: text
+    after its value breaks the array or adds an element. Standard JSON only: no
+    single quotes, no NaN.
+    """
+    wrapped = F.concat(F.lit('{"values":['), col(body), F.lit('],"complete":true}'))
+    shape = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField("complete", T.BooleanType())])
+    parsed = F.from_json(wrapped, shape, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Through a lambda the parsed value is computed once, however often it is used.
+    return F.transform(F.array(parsed), lambda p: F.when(
+        p["complete"] & (F.size(p["values"]) == 1), F.get(p["values"], F.lit(0))))[0]
+
+
 def json_text(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import EXTRA_QUEUE, QUEUE_ALIASES, json_text, version_key
+from matchlake.functions.exprs import EXTRA_QUEUE, QUEUE_ALIASES, json_text, version_key, whole_json
 from matchlake.operators.joins import small_side
 from matchlake.schemas import (CHAMPION_CATALOG_SCHEMA, ITEM_CATALOG_SCHEMA, QUEUE_FEED_SCHEMA,
                                VERSION_LIST_SCHEMA)
@@ -18,7 +18,7 @@ from matchlake.schemas import (CHAMPION_CATALOG_SCHEMA, ITEM_CATALOG_SCHEMA, QUE
 
 def version_lists_parsed(version_lists: DataFrame) -> DataFrame:
     """Build lists that are non-empty JSON arrays of strings."""
-    builds = F.transform(F.from_json("body", VERSION_LIST_SCHEMA), json_text)
+    builds = F.transform(whole_json("body", VERSION_LIST_SCHEMA), json_text)
     return (version_lists.select("doc_seq", builds.alias("builds"))
             .filter((F.size("builds") > 0) & F.forall("builds", lambda b: b.isNotNull())))
 

@@ -1,9 +1,9 @@
 """From landed match responses to the four match tables.
 
-One ``from_json`` pass parses each body into the declared fields only; a
-corrupt-record column flags bodies that do not parse, so the JSON text is read
-once. Validity, the match id and the winning document per match are decided on
-the parsed rows, and the JSON text never crosses a shuffle.
+One ``from_json`` pass parses each body into the declared fields only and tells
+whether it is a JSON object. Validity, the match id and the winning document per
+match are decided on the parsed rows; only rejected documents carry their JSON
+text through a shuffle.
 
 Winning documents are chosen with ``row_number`` over ``matchid``; Spark inserts
 a partial per-partition limit before the exchange, so re-sent copies of a match
@@ -17,49 +17,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import MASKED_MODE, json_text, utc_day
-from matchlake.schemas import CORRUPT_FIELD, INFO_FIELDS, ITEM_SLOTS, MATCH_DOC_SCHEMA, PARTICIPANT_FIELDS, S
+from matchlake.functions.exprs import MASKED_MODE, json_text, utc_day, whole_json
+from matchlake.schemas import INFO_FIELDS, ITEM_SLOTS, MATCH_DOC_SCHEMA, PARTICIPANT_FIELDS, S
 
 REASONS = ("unparsable", "no_info", "no_game_id", "no_platform_id", "no_puuid")
 
+def _checked(doc: Column) -> Column:
+    """Whether a parsed body is one JSON object, and its ``info``.
 
-# JSON as the standard has it: no single quotes, no NaN.
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false",
-                 "allowNonNumericNumbers": "false"}
+    Text counts only where the value is a JSON string. Fields that every job needs
+    are converted here, a participant's others where they are used.
+    """
+    info = doc["info"]
+
+    def fields(value: Column, declared, texts) -> list[Column]:
+        return [(json_text(value[n]) if n in texts else value[n]).alias(n) for n, _ in declared]
+
+    people = F.transform(info["participants"], lambda p: F.struct(*fields(p, PARTICIPANT_FIELDS, ["puuid"])))
+    texts = [n for n, t in INFO_FIELDS if t == S]
+    return F.struct(
+        doc.isNotNull().alias("is_object"),
+        F.when(info.isNotNull(), F.struct(*fields(info, INFO_FIELDS, texts), people.alias("participants"))).alias("info"))
 
 
 def _reason(doc: Column, body: Column) -> Column:
     info = doc["info"]
-    # Text after the closing brace is not flagged by the parser. The other tests
-    # below parse again, but only the few bodies that lack what a match needs.
-    is_object = F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT")
-    unparsable = (body.isNull() | ~F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-                  | (doc[CORRUPT_FIELD].isNotNull() & info.isNull() & ~F.coalesce(is_object, F.lit(False))))
+    # Parses again, but only the few bodies without a game id.
     empty = F.coalesce(F.size(F.json_object_keys(F.get_json_object(body, "$.info"))) <= 0, F.lit(True))
-    return (F.when(unparsable, F.lit("unparsable"))
+    return (F.when(~doc["is_object"], F.lit("unparsable"))
             .when(info.isNull(), F.lit("no_info"))
             .when(info["gameId"].isNull(), F.when(empty, F.lit("no_info")).otherwise(F.lit("no_game_id")))
             .when(info["platformId"].isNull(), F.lit("no_platform_id"))
             .when(F.exists(info["participants"], lambda p: p["puuid"].isNull()), F.lit("no_puuid")))
 
 
-def _typed(doc: Column) -> Column:
-    """The parsed document with text fields that hold JSON strings only."""
-    def fields(value: Column, declared) -> list[Column]:
-        return [(json_text(value[n]) if t == S else value[n]).alias(n) for n, t in declared]
-
-    info = doc["info"]
-    people = F.transform(info["participants"], lambda p: F.struct(*fields(p, PARTICIPANT_FIELDS)))
-    return F.struct(F.when(info.isNotNull(), F.struct(*fields(info, INFO_FIELDS), people.alias("participants"))).alias("info"),
-                    doc[CORRUPT_FIELD].alias(CORRUPT_FIELD))
-
-
 def parse_match_docs(match_docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed), ``reason`` (null when valid) and ``matchid`` to landed rows."""
-    doc = F.from_json("body", MATCH_DOC_SCHEMA, PARSE_OPTIONS)
+    doc = whole_json("body", MATCH_DOC_SCHEMA)
     # The one-element explode makes the parsed struct a generator output, so the
     # optimizer cannot inline from_json into filters and parse a body twice.
-    parsed = match_docs.select("doc_seq", "landed_at", "body", F.explode(F.transform(F.array(doc), _typed)).alias("doc"))
+    parsed = match_docs.select("doc_seq", "landed_at", "body", F.explode(F.transform(F.array(doc), _checked)).alias("doc"))
     info = F.col("doc.info")
     return parsed.select(
         "doc_seq", "landed_at", "body", "doc",
@@ -150,7 +147,7 @@ def _fact_columns(masked: Column) -> list[Column]:
         F.col("matchid"),
         stat(p["championId"], "championid"),
         F.lit(None).cast("int").alias("queueid"),
-        stat(p["teamPosition"], "participant_role"),
+        stat(json_text(p["teamPosition"]), "participant_role"),
         stat(p["goldEarned"], "gold_earned"),
         stat(p["totalDamageDealtToChampions"], "damage_dealt_to_champions"),
         stat(p["totalHeal"], "total_healing"),
@@ -217,8 +214,8 @@ def player_occurrences(valid: DataFrame) -> DataFrame:
     """
     return valid.select("doc_seq", "matchid", "match_time",
                         F.posexplode("participants").alias("pos", "p")).select(
-        F.col("p.puuid").alias("puuid"), F.col("p.riotIdGameName").alias("gamename"),
-        F.col("p.riotIdTagline").alias("tagline"), "doc_seq", "pos", "matchid", "match_time")
+        F.col("p.puuid").alias("puuid"), json_text(F.col("p.riotIdGameName")).alias("gamename"),
+        json_text(F.col("p.riotIdTagline")).alias("tagline"), "doc_seq", "pos", "matchid", "match_time")
 
 
 def duplicate_match_documents(parsed: DataFrame) -> DataFrame:

@@ -24,16 +24,12 @@ PARTICIPANT_FIELDS = [
     ("win", B), ("teamId", I),
 ] + [(f"item{j}", I) for j in range(ITEM_SLOTS)]
 
-# The documented keys of a match's info object that the jobs read.
+# The keys of a match's info object that the jobs read.
 INFO_FIELDS = [
     ("gameId", L), ("platformId", S), ("gameCreation", L), ("gameDuration", D),
-    ("queueId", L), ("gameVersion", S), ("gameMode", S), ("gameType", S),
-    ("gameName", S), ("mapId", L), ("gameStartTimestamp", L), ("gameEndTimestamp", L),
-    ("endOfGameResult", S), ("tournamentCode", S),
+    ("queueId", L), ("gameVersion", S), ("gameMode", S),
 ]
 
-CORRUPT_FIELD = "_corrupt"
-
 
 def _read_fields(fields: list[tuple[str, T.DataType]]) -> list[T.StructField]:
     return [T.StructField(n, T.VariantType() if t == S else t) for n, t in fields]
@@ -43,7 +39,6 @@ MATCH_DOC_SCHEMA = T.StructType([
     T.StructField("info", T.StructType(
         _read_fields(INFO_FIELDS)
         + [T.StructField("participants", T.ArrayType(T.StructType(_read_fields(PARTICIPANT_FIELDS))))])),
-    T.StructField(CORRUPT_FIELD, S),
 ])
 
 CHAMPION_CATALOG_SCHEMA = T.StructType([

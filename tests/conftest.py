@@ -11,9 +11,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + [x for x in os.environ.get("
 
 from matchlake.session import build_session
 
-
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from samples import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from matchlake.plans.landing import Landing
 from matchlake.session import as_of_date
 
 import compare
-from conftest import data_dir
+from samples import data_dir
 
 
 @pytest.fixture(scope="module")

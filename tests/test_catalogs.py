@@ -35,8 +35,8 @@ def test_champion_ids_come_from_the_inner_key(spark):
     assert [tuple(r) for r in catalogs.catalog_champions(cat, cur).collect()] == [(103, "Ahri", "t")]
 
 
-def test_build_list_must_hold_strings(spark):
-    from matchlake.plans import catalogs
-    rows = [(1, '["15.1","14.9"]'), (2, "[1,2]"), (3, "[]"), (4, '["x",null]'), (5, None)]
+def test_build_list_must_be_one_array_of_strings(spark):
+    # Made-up lists; all but the first are deliberately broken.
+    rows = [(1, '["15.1","14.9"]'), (2, "[1,2]"), (3, "[]"), (4, '["x",null]'), (5, None), (6, '["17.1"] x'), (7, "['17.1']")]
     lists = spark.createDataFrame(rows, "doc_seq bigint, body string")
     assert [tuple(r) for r in catalogs.current_catalog_version(lists).collect()] == [("15.1", "14.9", 1)]

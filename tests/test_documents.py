@@ -79,3 +79,13 @@ def test_only_standard_json_with_text_as_strings_counts(spark):
                    6: "unparsable", 7: "unparsable", 9: "unparsable", 10: "no_info"}
     assert [(r.matchid, r.duration) for r in documents.match_rows(winners).collect()] == [("NA1_9", None)]
     assert [r.participant_role for r in documents.participant_facts(winners).collect()] == [None]
+
+
+def test_text_after_the_json_value_rejects_a_document(spark):
+    good = match(1, [participant("a")])
+    # Deliberately corrupted copies, made up for this test.
+    bodies = [good + "}", good + " " + good, good + "," + good, good + "] x", good + " garbage}", good + " \n"]
+    parsed, winners = _load(spark, bodies)
+    assert sorted(tuple(r) for r in documents.invalid_match_documents(parsed).collect()) == [
+        (i, "unparsable") for i in range(1, 6)]
+    assert [r.matchid for r in documents.match_rows(winners).collect()] == ["NA1_1"]

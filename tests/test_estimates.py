@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.plans import analytics, approx
 from matchlake.plans.landing import Landing
 
-from conftest import data_dir
+from samples import data_dir
 
 
 @pytest.fixture(scope="module")

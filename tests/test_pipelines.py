@@ -6,7 +6,7 @@ from matchlake import jobs
 from matchlake.plans import loads
 from matchlake.schemas import TABLES
 
-from conftest import data_dir
+from samples import data_dir
 
 
 def _root():

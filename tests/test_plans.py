@@ -2,7 +2,7 @@
 
 from matchlake import jobs
 
-from conftest import data_dir
+from samples import data_dir
 
 
 def _plan(df):

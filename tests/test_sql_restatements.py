@@ -6,7 +6,7 @@ from matchlake import jobs
 from matchlake.plans import sqlfiles
 
 import compare
-from conftest import data_dir
+from samples import data_dir
 
 SAMPLES = ["sf0.01", "odd"]
 
