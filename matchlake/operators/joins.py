@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     join (or re-planned by AQE from runtime sizes).
     """
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
+def join_counted(rows: DataFrame, side: DataFrame, on: Sequence[str], count: str, heavy_keys: int = 1000) -> DataFrame:
+    """Inner join with a side that has one row per key and says how many of ``rows`` hold it.
+
+    A key may hold a third of all rows. Fewer than ``heavy_keys`` keys can hold more
+    than one in ``heavy_keys`` rows each, so their part of the side is broadcast and
+    their rows stay where they are; only the other keys' rows are shuffled.
+    """
+    total = side.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    is_heavy = F.col(count) > F.lit(total / heavy_keys)
+    heavy = side.filter(is_heavy)
+    there = rows.join(F.broadcast(heavy), list(on))
+    others = rows.join(F.broadcast(heavy.select(*on)), list(on), "left_anti")
+    return there.unionByName(others.join(side.filter(~is_heavy), list(on)))
