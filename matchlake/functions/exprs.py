@@ -71,6 +71,21 @@ def match_number(matchid: str | Column) -> Column:
     return F.substring_index(col(matchid), "_", -1).try_cast("bigint")
 
 
+# Stored match tables are split by match number: ids grow with time, so a batch of
+# recent matches touches few buckets, however long the history is.
+MATCH_BUCKET_IDS = 100_000_000
+PLAYER_BUCKETS = 32
+
+
+def match_bucket(matchid: str | Column) -> Column:
+    """The bucket of a match, also of a participant id, which ends in its match id."""
+    return F.floor(match_number(matchid) / MATCH_BUCKET_IDS).cast("int")
+
+
+def player_bucket(puuid: str | Column) -> Column:
+    return F.pmod(F.xxhash64(col(puuid)), F.lit(PLAYER_BUCKETS)).cast("int")
+
+
 def patch_of(gameversion: str | Column) -> Column:
     """The first two dot-separated parts of a game version: '15.3.647.1000' gives '15.3'."""
     v = col(gameversion)

@@ -139,6 +139,14 @@ TABLES: dict[str, TableSpec] = {t.name: t for t in (
     PLAYERS, MATCHES, CHAMPIONS, CHAMPION_TAGS, QUEUE_IDS, MATCH_PARTICIPANTS,
     ITEMS, ITEM_TAGS, PARTICIPANT_ITEMS)}
 
+# Stored matches and players also keep which document their values came from, and
+# the number of the write that made the row.
+REVISION = "_rev"
+NAME_SEQ = T.StructType([T.StructField("doc_seq", L), T.StructField("pos", I)])
+STORED_SCHEMAS: dict[str, T.StructType] = {n: t.schema for n, t in TABLES.items()} | {
+    "matches": T.StructType(MATCHES.schema.fields + [T.StructField("_source_seq", L), T.StructField(REVISION, L)]),
+    "players": T.StructType(PLAYERS.schema.fields + [T.StructField("_name_seq", NAME_SEQ), T.StructField(REVISION, L)])}
+
 REJECTS_SCHEMA = T.StructType([
     T.StructField("doc_seq", L), T.StructField("reason", S), T.StructField("body", S)])
 
