@@ -73,8 +73,8 @@ def match_number(matchid: str | Column) -> Column:
 
 # Stored match tables are split by match number: ids grow with time, so a batch of
 # recent matches touches few buckets, however long the history is.
-MATCH_BUCKET_IDS = 100_000_000
-PLAYER_BUCKETS = 32
+MATCH_BUCKET_IDS = 250_000_000
+PLAYER_BUCKETS = 16
 
 
 def match_bucket(matchid: str | Column) -> Column:
