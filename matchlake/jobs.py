@@ -8,11 +8,14 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans import (analytics, approx, catalogs, documents, graphs, history, loads, models, players,
-                             quality, sequences, teams)
+from matchlake.plans import (analytics, approx, catalogs, daily, documents, graphs, history, loads, models, players,
+                             quality, removals, sequences, teams)
 from matchlake.plans.landing import Landing
 from matchlake.schemas import TABLES
 from matchlake.session import as_of_date, run_folder
@@ -424,6 +427,50 @@ def daily_refresh_run(spark: SparkSession, root: str, target: str | None = None)
     return spark.createDataFrame(rows, "step string, table_name string, row_count bigint")
 
 
+def consecutive_daily_runs(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None,
+                           target: str | None = None) -> DataFrame:
+    """Daily backfill and refresh on several days in a row, each loading the matches it selects.
+
+    ``dates`` are by default the five days from the processing date on. With
+    ``target``, a later call goes on from the tables that the last one left there.
+    """
+    land = Landing(spark, root)
+    store = _store(spark, "consecutive_daily_runs", target)
+    if not store.exists("players"):
+        store.replace("players", loads.stored_players(land.table("player_state")))
+    first = as_of_date(spark)
+    dates = dates or [first + dt.timedelta(days=n) for n in range(5)]
+    resolved = players.resolve_seed_accounts(land.table("seed_accounts"), land.table("accounts"))
+    return daily.daily_runs(store, land.table("match_docs"), land.table("match_history"), resolved, list(dates))
+
+
+def _loaded(spark: SparkSession, land: Landing, job: str, target: str | None) -> TableStore:
+    """The match tables in ``target``, loaded from all landed documents where there are none."""
+    store = _store(spark, job, target)
+    if not store.exists("rejects"):
+        _match_load(spark, land, store)
+    return store
+
+
+def erase_players(spark: SparkSession, root: str, puuids: Sequence[str] | None = None,
+                  target: str | None = None) -> DataFrame:
+    """Erases players (by default those that the seed accounts resolve to) from the stored tables for good."""
+    land = Landing(spark, root)
+    store = _loaded(spark, land, "erase_players", target)
+    ids = (players.resolve_seed_accounts(land.table("seed_accounts"), land.table("accounts")) if puuids is None
+           else spark.createDataFrame([(p,) for p in puuids], "puuid string"))
+    return removals.erase_players(store, ids)
+
+
+def retract_documents(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc),
+                      end: dt.datetime = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc),
+                      target: str | None = None) -> DataFrame:
+    """Takes back the documents landed from ``start`` up to ``end`` and rebuilds what they had a part in."""
+    land = Landing(spark, root)
+    store = _loaded(spark, land, "retract_documents", target)
+    return removals.retract_documents(store, land.table("match_docs"), land.table("player_state"), start, end)
+
+
 # Streams. ``target`` names a folder of the job's own for its tables and progress:
 # a run with the same one reads only documents that landed since the last.
 

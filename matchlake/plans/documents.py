@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake.functions.exprs import MASKED_MODE, json_text, utc_day, whole_json
 from matchlake.schemas import INFO_FIELDS, ITEM_SLOTS, MATCH_DOC_SCHEMA, PARTICIPANT_FIELDS, S
@@ -64,6 +65,16 @@ def parse_match_docs(match_docs: DataFrame) -> DataFrame:
         F.concat(info["platformId"], F.lit("_"), info["gameId"].cast("string")).alias("matchid"))
 
 
+def document_ids(match_docs: DataFrame) -> DataFrame:
+    """(matchid, doc_seq, landed_at) of documents that name their match; reads nothing else of a body."""
+    schema = T.StructType([T.StructField("info", T.StructType([f for f in MATCH_DOC_SCHEMA["info"].dataType
+                                                               if f.name in ("gameId", "platformId")]))])
+    info = whole_json("body", schema)["info"]
+    ids = match_docs.select(F.explode(F.array(F.concat(json_text(info["platformId"]), F.lit("_"), info["gameId"].cast("string"))))
+                            .alias("matchid"), "doc_seq", "landed_at")
+    return ids.filter(F.col("matchid").isNotNull())
+
+
 def invalid_match_documents(parsed: DataFrame, with_body: bool = False) -> DataFrame:
     """One row per distinct rejected landed row: doc_seq and the first failing reason."""
     cols = ["doc_seq", "reason"] + (["body", "landed_at"] if with_body else [])
