@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans import (analytics, approx, catalogs, daily, documents, graphs, history, loads, models, players,
-                             quality, removals, sequences, teams)
+from matchlake.plans import (analytics, approx, catalogs, daily, documents, graphs, history, itemsets, loads, models,
+                             players, profile, quality, ratings, recommend, removals, roles, sequences, teams)
 from matchlake.plans.landing import Landing
 from matchlake.schemas import TABLES
 from matchlake.session import as_of_date, run_folder
@@ -216,6 +216,38 @@ def participant_loadout(spark: SparkSession, root: str) -> DataFrame:
     return analytics.participant_loadout(documents.owned_item_rows(land.winners), land.items)
 
 
+def champion_item_sets(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.champion_item_sets(documents.item_slots(Landing(spark, root).winners))
+
+
+def patch_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    catalog = land.table("champion_catalog"), land.table("item_catalog")
+    return catalogs.patch_change_impact(catalogs.catalog_version_diff(*catalog), catalogs.two_newest_builds(*catalog),
+                                        documents.item_slots(land.winners))
+
+
+def player_elo_ratings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.player_elo_ratings_by_day(Landing(spark, root).fact_rows)
+
+
+def adjusted_champion_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.adjusted_champion_win_rates(Landing(spark, root).fact_rows)
+
+
+def recommend_champions(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_champions(Landing(spark, root).fact_rows)
+
+
+def infer_missing_roles(spark: SparkSession, root: str) -> DataFrame:
+    winners = Landing(spark, root).winners
+    return roles.infer_missing_roles(documents.participant_facts(winners.filter(F.col("game_mode") == roles.ROLE_MODE)))
+
+
+def document_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.document_field_profile(spread(Landing(spark, root).table("match_docs")))
+
+
 # Work selection against history listings.
 
 def _store(spark: SparkSession, job: str, target: str | None) -> TableStore:

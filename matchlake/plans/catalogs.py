@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.exprs import EXTRA_QUEUE, QUEUE_ALIASES, json_text, version_key, whole_json
+from matchlake.functions.exprs import EXTRA_QUEUE, QUEUE_ALIASES, json_text, patch_of, ratio, version_key, whole_json
 from matchlake.operators.joins import small_side
 from matchlake.schemas import (CHAMPION_CATALOG_SCHEMA, ITEM_CATALOG_SCHEMA, QUEUE_FEED_SCHEMA,
                                VERSION_LIST_SCHEMA)
@@ -218,6 +218,35 @@ def catalog_version_diff(champion_catalog: DataFrame, item_catalog: DataFrame,
                     F.col("b.name").alias("new_name")).filter(F.col("change").isNotNull())
 
 
+def patch_change_impact(changes: DataFrame, builds: DataFrame, slots: DataFrame) -> DataFrame:
+    """Use and win rate of each changed champion and item in the matches of the old and the new build.
+
+    ``slots`` has the champion and item slots of every unmasked fact. Every fact is one
+    use of its champion and of each item it holds, so one aggregate counts both kinds.
+    """
+    sides = builds.select(F.explode(F.array(*[F.struct(F.lit(b).alias("build"), patch_of(b).alias("patch"))
+                                              for b in ("old", "new")])).alias("b")).select("b.*")
+    facts = slots.withColumn("patch", patch_of("gameversion")).join(F.broadcast(sides), "patch")
+    items = F.transform(F.array_distinct(F.filter("slots", lambda i: i.isNotNull() & (i != 0))),
+                        lambda i: F.struct(F.lit("item").alias("kind"), i.alias("id")))
+    champion = F.array(F.struct(F.lit("champion").alias("kind"), F.col("championid").alias("id")))
+    # The use without kind counts the build's facts.
+    everything = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(None).cast("int").alias("id")))
+    uses = facts.select("build", "win", F.explode(F.concat(everything, champion, items)).alias("u"))
+    counts = uses.groupBy("build", "u.kind", "u.id").agg(F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("win"), 1)).alias("wins"))
+    counts = counts.checkpoint()
+    out = changes.select("kind", "id", "change")
+    for build in ("old", "new"):
+        mine = counts.filter(F.col("build") == build)
+        used = mine.filter(F.col("id").isNotNull()).select("kind", "id", F.col("games").alias(f"{build}_n"), F.col("wins").alias(f"{build}_w"))
+        total = mine.filter(F.col("kind").isNull()).agg(F.max("games")).first()[0]
+        out = (out.join(small_side(used), ["kind", "id"], "left")
+               .withColumn(f"{build}_games", F.coalesce(f"{build}_n", F.lit(0)).cast("bigint"))
+               .withColumn(f"{build}_use_rate", ratio(f"{build}_games", F.lit(total).cast("bigint")))
+               .withColumn(f"{build}_win_rate", ratio(f"{build}_w", f"{build}_n")))
+    return out.select("kind", "id", "change", "old_games", "new_games", "old_use_rate", "new_use_rate", "old_win_rate", "new_win_rate")
+
+
 def item_cost_history(item_catalog: DataFrame) -> DataFrame:
     """Each item's total cost per build and its cost in the next-older build listing it."""
     entries = _latest_per_id(item_entries(item_catalog), ["id", "version"])

@@ -65,14 +65,21 @@ def parse_match_docs(match_docs: DataFrame) -> DataFrame:
         F.concat(info["platformId"], F.lit("_"), info["gameId"].cast("string")).alias("matchid"))
 
 
+# Just enough of a body to know its match.
+ID_SCHEMA = T.StructType([T.StructField("info", T.StructType([
+    f for f in MATCH_DOC_SCHEMA["info"].dataType if f.name in ("gameId", "platformId")]))])
+
+
+def is_json_object(body: str | Column) -> Column:
+    """Whether a body is one JSON object: what rejected documents called 'unparsable' are not."""
+    return whole_json(body, ID_SCHEMA).isNotNull()
+
+
 def document_ids(match_docs: DataFrame) -> DataFrame:
     """(matchid, doc_seq, landed_at) of documents that name their match; reads nothing else of a body."""
-    schema = T.StructType([T.StructField("info", T.StructType([f for f in MATCH_DOC_SCHEMA["info"].dataType
-                                                               if f.name in ("gameId", "platformId")]))])
-    info = whole_json("body", schema)["info"]
-    ids = match_docs.select(F.explode(F.array(F.concat(json_text(info["platformId"]), F.lit("_"), info["gameId"].cast("string"))))
-                            .alias("matchid"), "doc_seq", "landed_at")
-    return ids.filter(F.col("matchid").isNotNull())
+    docs = match_docs.select("doc_seq", "landed_at", F.explode(F.array(whole_json("body", ID_SCHEMA)["info"])).alias("info"))
+    matchid = F.concat(json_text(F.col("info.platformId")), F.lit("_"), F.col("info.gameId").cast("string"))
+    return docs.select(matchid.alias("matchid"), "doc_seq", "landed_at").filter(F.col("matchid").isNotNull())
 
 
 def invalid_match_documents(parsed: DataFrame, with_body: bool = False) -> DataFrame:
@@ -198,7 +205,7 @@ def item_slots(winners: DataFrame) -> DataFrame:
     parts = _kept_participants(winners).filter(~F.col("masked"))
     return parts.select(
         F.concat(F.col("p.puuid"), F.col("matchid")).alias("participantid"),
-        F.col("p.puuid").alias("puuid"), "matchid",
+        F.col("p.puuid").alias("puuid"), "matchid", F.col("p.championId").alias("championid"), "gameversion",
         F.coalesce(F.col("p.win"), F.lit(False)).alias("win"),
         F.array(*[F.col("p")[f"item{j}"] for j in range(ITEM_SLOTS)]).alias("slots"))
 
