@@ -10,7 +10,7 @@ projected once and joined back to the rows that hold it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import join_counted
+from matchlake.operators.matrices import added_up
 from matchlake.session import prepare_session, run_folder
 from matchlake.sources.landed import read_input
 
@@ -44,7 +45,7 @@ def on_grid(vector: str, steps: int = STEPS, origin: int = ORIGIN) -> Column:
     return F.when(F.forall(grid, lambda c: c.isNotNull()), grid)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], vector: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _blocks(batches: Iterable[pa.RecordBatch], vector: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cuts batches into blocks of bounded size, with their vectors as a matrix."""
     step = max(1, BLOCK_ENTRIES // size)
     for batch in batches:
@@ -53,22 +54,17 @@ def _blocks(batches: Iterator[pa.RecordBatch], vector: str, size: int) -> Iterat
             yield part, part.column(vector).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def _added_up(vectors: DataFrame, size: int, block: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``block(matrix, weights)`` over all vectors; a matrix with ``size`` columns.
+def _sum(vectors: DataFrame, size: int, product: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    """Sum of ``product(matrix, weights)`` over all vectors."""
+    def products(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part, matrix in _blocks([batch], "vector", size):
+            yield product(matrix, part.column("weight").to_numpy())
+
+    return added_up(vectors.select("vector", "weight"), size, products, kind)
 
-    Every task sends one row for each row of the matrix, and Spark adds them up.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for part, matrix in _blocks(batches, "vector", size):
-            product = block(matrix, part.column("weight").to_numpy())
-            total = product if total is None else total + product
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"line": pa.array(np.arange(len(total)), pa.int32()), "entries": list(total)})
 
-    partial = vectors.select("vector", "weight").mapInArrow(run, f"line int, entries array<{kind}>")
-    sums = partial.groupBy("line").agg(F.array(*[F.sum(F.get("entries", F.lit(j))) for j in range(size)]).alias("entries"))
-    return np.array([r.entries for r in sums.orderBy("line").collect()])
+def _total(matrix: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return (matrix * weight[:, None]).sum(axis=0, keepdims=True)
 
 
 def _covariance(vectors: DataFrame, size: int, n: int, centred: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -76,7 +72,7 @@ def _covariance(vectors: DataFrame, size: int, n: int, centred: Callable[[np.nda
         c = centred(matrix)
         return (c * weight[:, None]).T @ c
 
-    return _added_up(vectors, size, block, "double") / n
+    return _sum(vectors, size, block) / n
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS, by_copies: bool = False) -> DataFrame:
@@ -107,7 +103,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, by_copies: bool = F
         return nothing
     size, n = most["size"], most["n"]
     fit = distinct.filter(F.size("x") == size).select("x", "copies", F.col("x").alias("vector"), weight.alias("weight"))
-    total = _added_up(fit, size, lambda m, w: (m * w[:, None]).sum(axis=0, keepdims=True), "bigint")[0]
+    total = _sum(fit, size, _total, "bigint")[0]
 
     def centred(matrix: np.ndarray) -> np.ndarray:
         return (n * matrix - total) / n  # the difference is exact
@@ -133,7 +129,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, by_copies: bool = F
      .mapInArrow(project, "x array<bigint>, copies long, weight long, deviation long, vector array<double>")
      .select(*keys, "copies", "weight", "deviation", "vector").write.parquet(f"{folder}/whitened"))
     whitened = spark.read.parquet(f"{folder}/whitened")
-    middle = _added_up(whitened, len(best), lambda m, w: (m * w[:, None]).sum(axis=0, keepdims=True), "double")[0] / n
+    middle = _sum(whitened, len(best), _total)[0] / n
     error = np.abs(_covariance(whitened, len(best), n, lambda m: m - middle) - np.eye(len(best))).max()
 
     explained = F.array(*[F.lit(float(values[i] / trace)) for i in best])
