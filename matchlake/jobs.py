@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans import (analytics, approx, catalogs, daily, documents, graphs, history, itemsets, loads, models,
+from matchlake.plans import (analytics, approx, catalogs, daily, dashboard, documents, graphs, history, itemsets, loads, models,
                              players, profile, quality, ratings, recommend, removals, roles, sequences, teams)
 from matchlake.plans.landing import Landing
 from matchlake.schemas import TABLES
@@ -476,6 +476,24 @@ def consecutive_daily_runs(spark: SparkSession, root: str, dates: Sequence[dt.da
     return daily.daily_runs(store, land.table("match_docs"), land.table("match_history"), resolved, list(dates))
 
 
+def refresh_dashboard_tables(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None,
+                             target: str | None = None) -> DataFrame:
+    """Refreshes the stored summary tables once for each date, then with all documents.
+
+    A refresh sees the documents landed before its date; by default these are the
+    three days before the processing date. With ``target``, a later call goes on from
+    the tables there; ``dashboard.summary_table`` reads them.
+    """
+    land = Landing(spark, root)
+    store = _store(spark, "refresh_dashboard_tables", target)
+    today = as_of_date(spark)
+    dates = [today - dt.timedelta(days=n) for n in (3, 2, 1)] if dates is None else sorted(dates)
+    ends = [dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in dates] + [None]
+    rows = [(n, *r) for n, end in enumerate(ends, 1)
+            for r in dashboard.refresh(store, spread(land.table("match_docs")), end).collect()]
+    return spark.createDataFrame(rows, "refresh int, table_name string, inserted bigint, updated bigint, deleted bigint, row_count bigint")
+
+
 def _loaded(spark: SparkSession, land: Landing, job: str, target: str | None) -> TableStore:
     """The match tables in ``target``, loaded from all landed documents where there are none."""
     store = _store(spark, job, target)

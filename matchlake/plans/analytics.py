@@ -41,21 +41,38 @@ def player_performance(fact_rows: DataFrame) -> DataFrame:
                       kda("_k", "_a", "_d").alias("kda"), "avg_gold", "avg_damage", "avg_healing", "avg_vision")
 
 
-def player_history(fact_rows: DataFrame) -> DataFrame:
-    """Per player and day: games, wins and the win rate up to and including that day."""
-    daily = (fact_rows.filter(F.col("match_time").isNotNull())
-             .groupBy("puuid", "day").agg(_games(), _wins()))
+def player_days(fact_rows: DataFrame) -> DataFrame:
+    """Facts as the day and player that they count for."""
+    return fact_rows.filter(F.col("match_time").isNotNull()).select("puuid", "day", "win")
+
+
+def with_running_win_rate(daily: DataFrame) -> DataFrame:
+    """Adds to (puuid, day, games, wins) the win rate up to and including that day."""
     w = Window.partitionBy("puuid").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("puuid", "day", "games", "wins",
                         ratio(F.sum("wins").over(w), F.sum("games").over(w)).alias("cum_win_rate"))
 
 
+def player_history(fact_rows: DataFrame) -> DataFrame:
+    """Per player and day: games, wins and the win rate up to and including that day."""
+    return with_running_win_rate(player_days(fact_rows).groupBy("puuid", "day").agg(_games(), _wins()))
+
+
+def duration_bucket():
+    """Five-minute bucket of a match's duration."""
+    return F.floor(F.col("duration") / 300).cast("bigint")
+
+
+def with_queue_share(counts: DataFrame) -> DataFrame:
+    """Adds to (queueid, bucket, matches) the bucket's share of its queue."""
+    w = Window.partitionBy("queueid")
+    return counts.select("queueid", "bucket", "matches", ratio("matches", F.sum("matches").over(w)).alias("share"))
+
+
 def match_distribution(matches: DataFrame) -> DataFrame:
     """Matches per queue and five-minute duration bucket, with the bucket's share of its queue."""
-    buckets = matches.select("queueid", "matchid", F.floor(F.col("duration") / 300).cast("bigint").alias("bucket"))
-    agg = buckets.groupBy("queueid", "bucket").agg(F.countDistinct("matchid").alias("matches"))
-    w = Window.partitionBy("queueid")
-    return agg.select("queueid", "bucket", "matches", ratio("matches", F.sum("matches").over(w)).alias("share"))
+    buckets = matches.select("queueid", "matchid", duration_bucket().alias("bucket"))
+    return with_queue_share(buckets.groupBy("queueid", "bucket").agg(F.countDistinct("matchid").alias("matches")))
 
 
 def champion_win_rates(fact_rows: DataFrame) -> DataFrame:
@@ -252,15 +269,23 @@ def patch_champion_trends(fact_rows: DataFrame) -> DataFrame:
                     (F.col("pick_rate") - F.col("_prev")).alias("pick_rate_change"))
 
 
+def player_months(fact_rows: DataFrame) -> DataFrame:
+    """Facts as the player, month and champion that they count for."""
+    return (fact_rows.filter(F.col("championid").isNotNull() & F.col("day").isNotNull())
+            .select("puuid", F.date_format("day", "yyyy-MM").alias("month"), "championid", "win"))
+
+
+def with_month_share(monthly: DataFrame) -> DataFrame:
+    """Adds to (puuid, month, championid, games, wins) the share of the player's month and the dense rank."""
+    pm = Window.partitionBy("puuid", "month")
+    return monthly.select("puuid", "month", "championid", "games", "wins",
+                          ratio("games", F.sum("games").over(pm)).alias("share"),
+                          F.dense_rank().over(pm.orderBy(F.col("games").desc())).cast("int").alias("rank"))
+
+
 def champion_pool_trend(fact_rows: DataFrame) -> DataFrame:
     """Per player, month and champion: games, wins, share of the month and dense rank."""
-    rows = (fact_rows.filter(F.col("championid").isNotNull() & F.col("day").isNotNull())
-            .withColumn("month", F.date_format("day", "yyyy-MM")))
-    agg = rows.groupBy("puuid", "month", "championid").agg(_games(), _wins())
-    pm = Window.partitionBy("puuid", "month")
-    return agg.select("puuid", "month", "championid", "games", "wins",
-                      ratio("games", F.sum("games").over(pm)).alias("share"),
-                      F.dense_rank().over(pm.orderBy(F.col("games").desc())).cast("int").alias("rank"))
+    return with_month_share(player_months(fact_rows).groupBy("puuid", "month", "championid").agg(_games(), _wins()))
 
 
 def participant_star(fact_rows: DataFrame, players: DataFrame, champions: DataFrame,
