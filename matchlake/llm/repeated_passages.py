@@ -30,6 +30,8 @@ MAX_WORDS = 32
 # A passage's first and last few words can lie in chunks that reach beyond it, so
 # shared passages of over 50 words show as runs of at least this length.
 MIN_WORDS = 16
+# One row in so many is looked at to find very common windows.
+SAMPLED = 32
 
 
 def chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,25 +104,43 @@ def _with_windows(docs: DataFrame, min_words: int) -> DataFrame:
             .mapInArrow(run, f"row long, doc_id {kind}, digest array<long>, first array<int>, until array<int>"))
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """(row, n, first_doc_id, other) of the windows that two or more rows hold.
+
+    Windows are dealt out by digest once, and each group's ids are read where it lies.
+    A very common window would be one large group, so windows that hold over a
+    thousandth of a sample are counted in every task first and joined by broadcast;
+    there are fewer than a thousand of them, and the sample only decides the way.
+    """
+    each = rows.select("row", "doc_id", F.posexplode("digest").alias("n", "digest"))
+    sample = rows.filter(F.pmod(F.xxhash64("row"), F.lit(SAMPLED)) == 0).select(F.explode("digest").alias("digest"))
+    counts = sample.groupBy("digest").agg(F.count(F.lit(1)).alias("held")).filter("held > 1").checkpoint()
+    all_held = counts.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    common = F.broadcast(counts.filter(F.col("held") > all_held / 1000).select("digest"))
+    held = {"least": F.min("row"), "most": F.max("row"), "first_doc_id": F.min("doc_id"), "last_doc_id": F.max("doc_id")}
+
+    group = Window.partitionBy("digest")
+    rare = each.join(common, "digest", "left_anti").withColumns({name: of.over(group) for name, of in held.items()})
+    many = each.join(common, "digest", "left_semi")
+    totals = many.groupBy("digest").agg(*[of.alias(name) for name, of in held.items()])
+    other = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id"))
+    return (rare.unionByName(many.join(F.broadcast(totals), "digest")).filter("least < most")
+            .select("row", "n", "first_doc_id", other.alias("other")))
+
+
 def passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, first_word, n_words, first_doc_id) of every passage that another row holds too.
 
     ``first_doc_id`` is the least id among the documents that hold the passage;
-    where it equals doc_id, this is the copy to keep. A passage ends where that
-    document, or for the copy to keep the one it is compared with, changes, so
-    neighbouring passages can overlap. Copies of whole documents are passages as
-    well. Null and empty texts have none.
+    where it equals doc_id, this is the copy to keep; of repeated rows with that id,
+    each is. A passage ends where that document, or for the copy to keep the one it is
+    compared with, changes, so neighbouring passages can overlap. Copies of whole
+    documents are passages as well. Null and empty texts have none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _with_windows(docs, min_words).checkpoint()
-    each = rows.select("row", "doc_id", F.posexplode("digest").alias("n", "digest"))
-    shared = (each.groupBy("digest").agg(F.min("row").alias("least"), F.max("row").alias("most"),
-                                         F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-              .filter("least < most").drop("least", "most"))
-    other = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id"))
     same = ["row", "first_doc_id", "other"]
-    runs = (each.join(shared, "digest").select("row", "n", "first_doc_id", other.alias("other"))
-            .withColumn("run", F.col("n") - F.row_number().over(Window.partitionBy(*same).orderBy("n")))
+    runs = (_shared(rows).withColumn("run", F.col("n") - F.row_number().over(Window.partitionBy(*same).orderBy("n")))
             .groupBy(*same, "run").agg(F.min("n").alias("a"), F.max("n").alias("b")))
     first = F.get("first", F.col("a"))
     return runs.join(rows.drop("digest"), "row").select(
