@@ -1,8 +1,9 @@
 """Scores texts with a hashed maximum-entropy language model.
 
-The probability of a token is factored: a softmax over word classes, given the
-hashed n-grams and skip words before the token, times the token's share of its
-class. The most frequent tokens have classes of their own, other frequent tokens
+The probability of a token is factored: a softmax over groups of word classes,
+given the hashed n-grams and skip words before the token, times one over the classes
+of its group, times the token's share of its class. So a token touches the weights
+of a few groups and one group's classes only. The most frequent tokens have classes of their own, other frequent tokens
 are grouped by the frequent token that they follow most often, and the rest form
 the rare class, where a token's share comes from its corpus count.
 
@@ -36,8 +37,10 @@ RATE = 0.5
 SINGLE = 31  # classes of one token; as many classes of their followers
 CLASSES = 2 * SINGLE + 2
 OTHER, RARE = CLASSES - 2, CLASSES - 1
-BUCKETS = 1 << 14
-BLOCK = 16  # weight rows that are averaged together
+SIDE = 8  # groups of classes, and classes of a group
+BUCKETS = 1 << 14  # hashed features
+ROWS = 1 << 16  # weight rows: one for each feature, and the rest for features with groups
+BLOCK = 128  # weight rows that are averaged together
 END = np.uint64(1)
 
 
@@ -76,43 +79,58 @@ def features_of(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.stack([mix64(k + np.uint64((i + 1) << 40)) >> np.uint64(50) for i, k in enumerate(kinds)], axis=1).astype(np.int64)
 
 
-def class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Score of every class, at most 0, before normalisation; the last weight row is the bias."""
-    scores = weights.take(features[:, 0], axis=0)
-    for kind in features.T[1:]:
+def choices_of(features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(weight rows, bias row, option taken) of every token's two choices: of a group, then of a class in it.
+
+    The first half are the choices of groups. Rows of features with groups are hashed.
+    """
+    group = target // SIDE
+    mixed = ((features * SIDE + group[:, None] + 1) * 2654435761 & 0xFFFFFFFF) * (ROWS - BUCKETS) >> 32
+    return (np.concatenate([features, BUCKETS + mixed]), np.concatenate([np.zeros(len(group), dtype=np.int64), 1 + group]),
+            np.concatenate([group, target % SIDE]))
+
+
+def _scores(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Score of every option, at most 0, before normalisation."""
+    scores = weights.take(ROWS + bias, axis=0)
+    for kind in rows.T:
         scores += weights.take(kind, axis=0)
-    scores += weights[-1]
-    scores -= scores.max(1, keepdims=True)
+    highest = scores[:, 0].copy()
+    for option in scores.T[1:]:
+        np.maximum(highest, option, out=highest)
+    scores -= highest[:, None]
     return scores
 
 
-def _sums(rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Sum of rows[begin:end] for every pair; several times faster than reduceat for short runs."""
-    total, size = rows[begin], end - begin
-    for n in range(1, 8):
-        longer = np.flatnonzero(size > n)
-        total[longer] += rows[begin[longer] + n]
-    for i in np.flatnonzero(size > 8):
-        total[i] += rows[begin[i] + 8:end[i]].sum(0)
-    return total
+def log_odds(weights: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Natural log probability of each token's class."""
+    rows, bias, own = choices_of(features, target)
+    scores = _scores(weights, rows, bias)
+    odds = scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
+    return odds[:len(target)] + odds[len(target):]
 
 
 def _fit(weights: np.ndarray, used: np.ndarray, features: np.ndarray, target: np.ndarray) -> None:
     """Gradient steps over the tokens in order, with a rate per weight row that falls with use."""
     for low in range(0, len(target), STEP_TOKENS):
-        rows, own = features[low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
-        slope = np.exp(class_scores(weights, rows))
-        slope /= -slope.sum(1, keepdims=True)
+        rows, bias, own = choices_of(features[low:low + STEP_TOKENS], target[low:low + STEP_TOKENS])
+        slope = np.exp(_scores(weights, rows, bias))
+        slope *= -1 / (slope @ np.ones((SIDE, 1), dtype=np.float32))
         slope[np.arange(len(own)), own] += 1
         flat = rows.ravel().astype(np.uint16)
         order = np.argsort(flat, kind="stable")
         ranked = flat[order]
         begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        end, row = np.append(begin[1:], len(flat)), ranked[begin]
-        used[row] += end - begin
-        weights[row] += _sums(slope.take(order // rows.shape[1], axis=0), begin, end) * (RATE / np.sqrt(used[row])).astype(np.float32)[:, None]
-        used[-1] += len(own)
-        weights[-1] += RATE * slope.sum(0) / np.sqrt(used[-1])
+        row = ranked[begin].astype(np.int64)
+        uses = used.take(row) + (np.append(begin[1:], len(flat)) - begin)
+        used[row] = uses
+        total = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begin)
+        total *= (RATE / np.sqrt(uses)).astype(np.float32)[:, None]
+        total += weights.take(row, axis=0)
+        weights[row] = total
+        biases = (bias == np.arange(SIDE + 1)[:, None]).astype(np.float32)
+        used[ROWS:] += biases.sum(1)
+        weights[ROWS:] += RATE * (biases @ slope) / np.sqrt(used[ROWS:])[:, None]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -188,7 +206,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, weights, used in zip(*(c.to_pylist() for c in batch.columns)):
             n = np.frombuffer(used, dtype=np.float32).astype(np.float64)
-            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), CLASSES) * n[:, None]
+            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), SIDE) * n[:, None]
             total[block] = total.get(block, 0) + part
             uses[block] = uses.get(block, 0) + n
     means = [(total[b] / np.maximum(uses[b], 1)[:, None]).astype(np.float32).tobytes() for b in total]
@@ -199,12 +217,13 @@ def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
     """Softmax weights after ROUNDS passes over ``docs`` (text), each from the last one's mean."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(words)
-    weights = np.zeros((BUCKETS + 1, CLASSES), dtype=np.float32)
+    size = ROWS + SIDE + 1
+    weights = np.zeros((size, SIDE), dtype=np.float32)
     for _ in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, used = start.value.copy(), np.ones(BUCKETS + 1, dtype=np.float64)
+            own, used = start.value.copy(), np.ones(size, dtype=np.float64)
             for batch in batches:
                 texts = batch.column(0).to_pylist()
                 for low, high in slices(texts):
@@ -212,7 +231,7 @@ def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
                     row = shared.value.find(tokens)
                     _fit(own, used, features_of(tokens, text), np.where(row >= 0, shared.value.classes[row], RARE))
             seen = (used - 1).astype(np.float32)
-            blocks = [b for b in range(0, BUCKETS + 1, BLOCK) if seen[b:b + BLOCK].any()]
+            blocks = [b for b in range(0, size, BLOCK) if seen[b:b + BLOCK].any()]
             yield pa.RecordBatch.from_arrays([
                 pa.array([b // BLOCK for b in blocks], pa.int32()), pa.array([own[b:b + BLOCK].tobytes() for b in blocks], pa.binary()),
                 pa.array([seen[b:b + BLOCK].tobytes() for b in blocks], pa.binary())], names=["block", "weights", "used"])
@@ -221,7 +240,7 @@ def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
                  .mapInArrow(_average, "block int, weights binary"))
         weights = weights.copy()
         for r in means.collect():
-            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, CLASSES)
+            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, SIDE)
             weights[r["block"] * BLOCK:r["block"] * BLOCK + len(part)] = part
         start.unpersist()
     return weights
@@ -253,12 +272,9 @@ def score(docs: DataFrame) -> DataFrame:
                 row = words.find(tokens)
                 found = row >= 0
                 kind = np.where(found, words.classes[row], RARE) if len(words.hashes) else np.full(len(row), RARE)
-                features, log_odds = features_of(tokens, text), np.empty(len(tokens))
-                for at in range(0, len(tokens), 1 << 14):
-                    part = slice(at, at + (1 << 14))
-                    scores = class_scores(weights, features[part])
-                    log_odds[part] = scores[np.arange(len(scores)), kind[part]] - np.log(np.exp(scores).sum(1))
-                log_odds /= np.log(10)
+                features = features_of(tokens, text)
+                parts = [slice(at, at + (1 << 14)) for at in range(0, len(tokens), 1 << 14)]
+                odds = np.concatenate([log_odds(weights, features[part], kind[part]) for part in parts]) / np.log(10)
                 inside = np.zeros(len(tokens))
                 inside[found] = words.share[row[found]]
                 inside[~found] = -rare_mass
@@ -269,7 +285,7 @@ def score(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, many), batch.column(1).slice(low, many),
                     pa.array(np.bincount(text, minlength=many)), pa.array(np.bincount(text[found], minlength=many)),
-                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, log_odds + inside, many)),
+                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, odds + inside, many)),
                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(left))],
                     names=["row", "doc_id", "n_tokens", "n_known", "plain", "score", "rare"])
 
