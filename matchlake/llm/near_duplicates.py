@@ -55,10 +55,12 @@ _MASKS = np.random.default_rng(11).integers(1, 1 << 63, size=(2, PLACES), dtype=
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """The distinct shingles of each text, hashed to 32 bits, ascending.
+def shingle_sets(texts: list[str | None]) -> tuple[list[np.ndarray], list[bytes | None]]:
+    """The distinct shingles of each text, hashed to 32 bits, ascending; and the words of a lone shingle.
 
-    A text of fewer words than a shingle has one shingle of all its words.
+    A text of fewer words than a shingle has one shingle of all its words. One short
+    hash does not tell texts with a single shingle apart, so they come with the full
+    hashes of its words.
     """
     words = words_of(texts, spaced_words())
     bound = np.searchsorted(words.text, np.arange(len(texts) + 1))
@@ -75,7 +77,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
             for h in words.hashes[a:b]:
                 whole = whole * _STEP + h
             out.append((mix64(whole) >> np.uint64(32)).astype(np.uint32) if b > a else np.empty(0, np.uint32))
-    return out
+    return out, [words.hashes[a:min(b, a + SHINGLE)].tobytes() if len(s) == 1 else None
+                 for s, a, b in zip(out, bound[:-1], bound[1:])]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -90,21 +93,25 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _with_sets(docs: DataFrame) -> DataFrame:
-    """(row_key, doc_id, digest, signature) of every row of ``docs``."""
+    """(row_key, doc_id, digest, signature) of every row of ``docs``.
+
+    A text with a lone shingle is only similar to equal ones, so it needs no signature.
+    """
     names = ["row_key", "doc_id", "digest", "signature"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for low, high in slices(texts):
-                sets = shingle_sets(texts[low:high])
-                full = [i for i, s in enumerate(sets) if len(s)]
+                sets, lone = shingle_sets(texts[low:high])
+                full = [i for i, s in enumerate(sets) if len(s) > 1]
                 found: list[np.ndarray | None] = [None] * len(sets)
                 for i, row in zip(full, signatures([sets[i] for i in full]) if full else ()):
                     found[i] = row
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([hashlib.blake2b(one or s.tobytes(), digest_size=16).digest() if len(s) else None
+                              for s, one in zip(sets, lone)], pa.binary()),
                     pa.array(found, pa.list_(pa.int32()))], names=names)
 
     types = [T.LongType(), docs.schema["doc_id"].dataType, T.BinaryType(), T.ArrayType(T.IntegerType())]
@@ -249,7 +256,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for low, high in slices(texts):
-                sets = pa.array([s.tobytes() for s in shingle_sets(texts[low:high])], pa.binary())
+                sets = pa.array([s.tobytes() for s in shingle_sets(texts[low:high])[0]], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), sets], names=["node", "shingles"])
 
     keys = nodes.select("node").distinct().checkpoint()
@@ -286,7 +293,7 @@ def classes(docs: DataFrame) -> DataFrame:
              .agg(F.min("row_key").alias("node"), F.min_by("doc_id", "row_key").alias("head_id"), F.count("*").alias("copies"))
              .checkpoint())
     # Repeated rows share a key; dropping all but one needs no further shuffle.
-    signed = (rows.select(F.col("row_key").alias("node"), "signature").join(texts.select("node", "copies"), "node")
+    signed = (rows.filter("signature is not null").select(F.col("row_key").alias("node"), "signature").join(texts.select("node", "copies"), "node")
               .dropDuplicates(["node"]).checkpoint())
     met = buckets(signed).groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("met"))
     each = met.join(signed, "node").select("node", "copies", "signature", F.col("met.bucket").alias("buckets"), F.inline("met"))

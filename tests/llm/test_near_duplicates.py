@@ -43,6 +43,14 @@ def test_links_and_classes_against_all_pairs(documents, words, monkeypatch):
     assert kept.count() == len({top(i) for i in got})
 
 
+def test_short_texts_are_told_apart(spark):
+    # Made-up texts of two to four words; many more than a 32-bit hash can tell apart.
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "concat_ws(' ', 'w' || (id % 1000), 'x' || (id div 1000), IF(id % 3 = 0, 'y z', NULL)) AS text")
+    copies = spark.createDataFrame([(900_000, "w7 x0"), (900_001, "a a a a a"), (900_002, "A a a a a a a")], "doc_id long, text string")
+    linked = near_duplicates.classes(docs.union(copies)).filter("n_links > 0").collect()
+    assert {r["doc_id"]: r["n_links"] for r in linked} == {7: 1, 900_000: 1, 900_001: 1, 900_002: 1}
+
+
 def test_empty_table(documents):
     assert near_duplicates.classes(documents([])).count() == 0
     assert repeated_passages.passages(documents([])).count() == 0
