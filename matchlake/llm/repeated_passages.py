@@ -108,24 +108,26 @@ def _shared(rows: DataFrame) -> DataFrame:
     """(row, n, first_doc_id, other) of the windows that two or more rows hold.
 
     Windows are dealt out by digest once, and each group's ids are read where it lies.
-    A very common window would be one large group, so windows that hold over a
-    thousandth of a sample are counted in every task first and joined by broadcast;
-    there are fewer than a thousand of them, and the sample only decides the way.
+    A very common window would be one large group. So windows that hold over a
+    thousandth of a sample, fewer than a thousand, are counted in every task first;
+    their counts are broadcast and their rows dealt out further. The sample only
+    decides the way a window goes.
     """
     each = rows.select("row", "doc_id", F.posexplode("digest").alias("n", "digest"))
     sample = rows.filter(F.pmod(F.xxhash64("row"), F.lit(SAMPLED)) == 0).select(F.explode("digest").alias("digest"))
     counts = sample.groupBy("digest").agg(F.count(F.lit(1)).alias("held")).filter("held > 1").checkpoint()
     all_held = counts.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
-    common = F.broadcast(counts.filter(F.col("held") > all_held / 1000).select("digest"))
+    common = [r["digest"] for r in counts.filter(F.col("held") > all_held / 1000).select("digest").collect()]
     held = {"least": F.min("row"), "most": F.max("row"), "first_doc_id": F.min("doc_id"), "last_doc_id": F.max("doc_id")}
 
-    group = Window.partitionBy("digest")
-    rare = each.join(common, "digest", "left_anti").withColumns({name: of.over(group) for name, of in held.items()})
-    many = each.join(common, "digest", "left_semi")
-    totals = many.groupBy("digest").agg(*[of.alias(name) for name, of in held.items()])
-    other = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id"))
-    return (rare.unionByName(many.join(F.broadcast(totals), "digest")).filter("least < most")
-            .select("row", "n", "first_doc_id", other.alias("other")))
+    totals = each.filter(F.col("digest").isin(common)).groupBy("digest").agg(F.struct(*[of.alias(name) for name, of in held.items()]).alias("all"))
+    part = F.when(F.col("all").isNotNull(), F.pmod(F.xxhash64("row"), F.lit(1000))).otherwise(0)
+    group = Window.partitionBy("digest", "part")
+    dealt = each.join(F.broadcast(totals), "digest", "left").withColumn("part", part)
+    dealt = dealt.withColumn("here", F.struct(*[of.over(group).alias(name) for name, of in held.items()]))
+    return (dealt.select("row", "doc_id", "n", F.coalesce("all", "here").alias("held")).select("row", "doc_id", "n", "held.*")
+            .filter("least < most").select("row", "n", "first_doc_id", F.when(
+                F.col("doc_id") == F.col("first_doc_id"), F.col("last_doc_id")).otherwise(F.col("first_doc_id")).alias("other")))
 
 
 def passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
