@@ -115,7 +115,7 @@ def _fit(weights: np.ndarray, used: np.ndarray, features: np.ndarray, target: np
     for low in range(0, len(target), STEP_TOKENS):
         rows, bias, own = choices_of(features[low:low + STEP_TOKENS], target[low:low + STEP_TOKENS])
         slope = np.exp(_scores(weights, rows, bias))
-        slope *= -1 / (slope @ np.ones((SIDE, 1), dtype=np.float32))
+        slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(own)), own] += 1
         flat = rows.ravel().astype(np.uint16)
         order = np.argsort(flat, kind="stable")
@@ -128,9 +128,9 @@ def _fit(weights: np.ndarray, used: np.ndarray, features: np.ndarray, target: np
         total *= (RATE / np.sqrt(uses)).astype(np.float32)[:, None]
         total += weights.take(row, axis=0)
         weights[row] = total
-        biases = (bias == np.arange(SIDE + 1)[:, None]).astype(np.float32)
-        used[ROWS:] += biases.sum(1)
-        weights[ROWS:] += RATE * (biases @ slope) / np.sqrt(used[ROWS:])[:, None]
+        used[ROWS:] += np.bincount(bias, minlength=SIDE + 1)
+        total = np.stack([np.bincount(bias, option, SIDE + 1) for option in slope.T], axis=1)
+        weights[ROWS:] += RATE * total / np.sqrt(used[ROWS:])[:, None]
 
 
 def held_out(doc_id: Column) -> Column:
