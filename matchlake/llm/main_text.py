@@ -5,7 +5,11 @@ of tags it took. The text-to-tag ratio is high in running text and low in menus
 and link lists. Smoothed over neighbouring lines with a Gaussian and split into
 two clusters by a threshold, it tells which article or main element holds the
 content; all of that element's lines are kept, short ones too. Elements that
-never belong to an article, such as forms or adverts, are left out on the way.
+never belong to an article, such as adverts or comments, are left out on the way.
+
+Names such as "sidebar" or "header" stand on page parts, but also on wrappers around
+a whole page ("has-sidebar"). So lines below them are only flagged, and where most of
+the running text is flagged, the name was a wrapper's.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "menu nav navbar navigation breadcrumb breadcrumbs pagination sidebar header masthead footer "
                   "cookie cookies consent notice notices popup modal overlay newsletter subscribe subscription signup login "
                   "comment comments disqus respond replies share sharing social related recommended widget".split())
+# Those of them that wrappers around an article also carry, as do forms around whole pages.
+LAYOUT = frozenset("banner menu nav navbar navigation sidebar header masthead footer sharing social login widget".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -45,24 +51,24 @@ _PART = re.compile(r"[A-Za-z]+")
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, characters in links, region) per block, without left-out parts."""
+    """Collects (text, tags, characters in links, region, flagged) per block, without left-out parts."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.lines: list[tuple[str, int, int, int, bool]] = []
         self.parts: list[str] = []
         self.tags = self.links = self.regions = 0
-        # Open elements: tag, left out, region, inside an article's header.
-        self.open: list[tuple[str, bool, int, bool]] = []
+        # Open elements: tag, left out, region, inside an article's header, below a layout name.
+        self.open: list[tuple[str, bool, int, bool, bool]] = []
         self.count: Counter[str] = Counter()
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+    def _state(self) -> tuple[bool, int, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False, False)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.links, self._state()[1]))
+            self.lines.append((text, self.tags, self.links, self._state()[1], self._state()[3]))
             self.tags = self.links = 0
         self.parts.clear()
 
@@ -83,7 +89,7 @@ class Lines(HTMLParser):
                 self._close("p")
         if tag in VOID:
             return
-        skip, region, header = self._state()
+        skip, region, header, flagged = self._state()
         if tag == "header":
             header, skip = True, skip or not region
         elif header and tag in HEADINGS:
@@ -91,12 +97,16 @@ class Lines(HTMLParser):
         elif tag not in ("html", "body") and not skip:
             named = dict(attrs)
             words = {w.lower() for k in ("class", "id") for w in _PART.findall(named.get(k) or "")}
-            skip = (tag in LEFT_OUT or "hidden" in named or (named.get("role") or "").lower() in ROLES
-                    or tag not in HEADINGS and bool(words & MARKS) and not (tag in REGIONS and "comment" not in words))
+            marks = words & MARKS if tag not in HEADINGS and not (tag in REGIONS and "comment" not in words) else set()
+            skip = (tag in LEFT_OUT and tag != "form" or "hidden" in named
+                    or (named.get("role") or "").lower() in ROLES - {"form"} or bool(marks - LAYOUT))
+            flagged = flagged or tag == "form" or bool(marks)
+        if tag in HEADINGS:
+            flagged = False
         if tag in REGIONS and not region:
             self.regions += 1
-            region = self.regions
-        self.open.append((tag, skip, region, header))
+            region, flagged = self.regions, False
+        self.open.append((tag, skip, region, header, flagged))
         self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,13 +118,13 @@ class Lines(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        skip, _, header = self._state()
+        skip, _, header, _ = self._state()
         if not skip and not header:
             self.parts.append(data)
             if self.count["a"]:
                 self.links += len(data.strip())
 
-    def finish(self) -> list[tuple[str, int, int, int]]:
+    def finish(self) -> list[tuple[str, int, int, int, bool]]:
         self.close()
         self._end_line()
         return self.lines
@@ -146,7 +156,7 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     size = np.array([len(x[0]) for x in lines], dtype=float)
-    tags, links, region = (np.array([x[k] for x in lines]) for k in (1, 2, 3))
+    tags, links, region, flagged = (np.array([x[k] for x in lines]) for k in (1, 2, 3, 4))
     content = dense(size / np.maximum(tags, 1))
     if region.any():
         # The region with the most running text; on a tie, the first.
@@ -154,6 +164,9 @@ def main_text(html: str | None) -> str:
         kept = region == 1 + int(np.argmax(weight[1:]))
     else:
         kept = content | (links < LINK_SHARE * size)
+    running = size * (kept & content & (links < LINK_SHARE * size))
+    if running[flagged].sum() <= running[~flagged].sum():
+        kept &= ~flagged
     return " ".join(x[0] for x, k in zip(lines, kept) if k)
 
 
