@@ -50,7 +50,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Mentions in other spellings: seven or more digits, in one run or in short
 # groups, and addresses whose sign is written out.
 _DIGITS = re.compile(r"[0-9]{7,}|\(?[0-9]{1,6}\)?(?:[ ./-]{1,2}\(?[0-9]{1,6}\)?){1,6}(?![0-9])")
-_WRITTEN_OUT = re.compile(r"[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]+)+", re.I | re.A)
+_AT = re.compile(r" ?[(\[]at[)\]] ?", re.I | re.A)
+_WRITTEN_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)+", re.I | re.A)
 _SIGNS = re.compile(r" ?[(\[](at|dot)[)\]] ?", re.I | re.A)
 
 # What comes before a phone number in the same sentence, and dates, which are none.
@@ -71,13 +72,29 @@ def _plain(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _local_start(text: str, at: int, last: int) -> int:
+    """Where the run of address characters that ends before ``at`` begins, not before ``last``."""
+    while at > last and text[at - 1] in _LOCAL:
+        at -= 1
+    return at
+
+
+def _written_out(text: str) -> Iterator[Span]:
+    """Addresses whose signs are written out; starts at the sign, so long runs of letters are read once."""
+    last = 0
+    for sign in _AT.finditer(text):
+        domain = _WRITTEN_DOMAIN.match(text, sign.end())
+        start = _local_start(text, sign.start(), last) if domain else sign.start()
+        if start < sign.start():
+            last = domain.end()
+            yield "email", start, last
+
+
 def _emails(text: str) -> Iterator[Span]:
     last, at = 0, text.find("@")
     while at >= 0:
         domain = _DOMAIN.match(text, at)
-        start = at
-        while domain and start > last and text[start - 1] in _LOCAL:
-            start -= 1
+        start = _local_start(text, at, last) if domain else at
         if start < at:
             last = domain.end()
             yield "email", start, last
@@ -111,9 +128,7 @@ def open_mentions(text: str | None, found: list[Span]) -> list[Span]:
     """Mentions outside ``found`` that could name an entity in another spelling."""
     text = text or ""
     other = [("phone", m.start(), m.end()) for m in _DIGITS.finditer(text) if 7 <= len(_plain(m[0])) <= 19]
-    if "at)" in (low := text.lower()) or "at]" in low:
-        other += [("email", m.start(), m.end()) for m in _WRITTEN_OUT.finditer(text)]
-    return outside(other, found)
+    return outside(other + list(_written_out(text)), found)
 
 
 def has_cue(text: str, span: Span) -> bool:

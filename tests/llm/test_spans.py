@@ -76,3 +76,14 @@ def test_mentions_are_found_without_a_pattern_match_beside_them(documents):
     rows = [(i, t, "s") for i, t in enumerate(texts)]
     masked = {r["doc_id"]: r["text"] for r in personal_data.masked(documents(rows)).collect()}
     assert masked == {0: "Write to <email> soon", 1: "Please call me at <phone> or later <phone>", 2: texts[2], 3: texts[3]}
+
+
+def test_very_long_runs_take_linear_time():
+    import time
+
+    for text in ("a" * 1_000_000 + " (at) b", "f0" * 500_000, "a (at) " * 100_000, "x@" * 300_000, "1-" * 400_000):
+        start = time.process_time()
+        personal_data.open_mentions(text, personal_data.pattern_spans(text))
+        assert time.process_time() - start < 3
+    text = "mail " + "a" * 1_000_000 + " (at) mail [dot] example.com"
+    assert personal_data.open_mentions(text, []) == [("email", 5, len(text))]
