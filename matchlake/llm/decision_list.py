@@ -2,47 +2,44 @@
 
 Each rule is a conjunction of ``feature > t`` or ``feature <= t`` tests that
 picks rows of the positive class. It is grown test by test on two thirds of the
-rows (the test with the highest information gain wins), pruned on the other
-third, and the rows it covers are set aside before the next rule is sought.
-
-All counting runs in Spark over every labelled row. Features are cut at a fixed
-number of quantiles first, so one small table of counts per step, at most
-features x thresholds x 2 rows, reaches the driver.
+rows (the range of a feature with the highest information gain wins), pruned on the
+other third, and the rows it covers are set aside before the next rule is sought.
+When a rule fails on the pruning rows, one that begins with another feature is
+tried; learning ends when none holds.
+
+All counting runs in Spark over every labelled row. For each test, features are cut
+at quantiles of the rows that are left to it, so rare kinds of rows come to have
+thresholds of their own. One small table of counts per step, at most features x
+thresholds x 2 rows, reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUANTILES = 32
-MAX_RULES = 8
-MAX_TESTS = 4
-# A rule must be right this often on the pruning rows, and cover this many rows.
+# A rule must be right this often on the pruning rows, and cover this many positive rows of either part.
 MIN_PRECISION = 0.8
 MIN_COVER = 5
 
 
 class Test(NamedTuple):
-    """``feature`` > ``threshold`` if ``above``, else <=; ``cut`` is the threshold's rank."""
+    """``feature`` > ``threshold`` if ``above``, else <=."""
 
     feature: str
     above: bool
     threshold: float
-    cut: int
 
-    def on_values(self) -> Column:
+    def holds(self) -> Column:
         value = F.col(self.feature)
         return value > F.lit(self.threshold) if self.above else value <= F.lit(self.threshold)
 
-    def on_bins(self, position: int) -> Column:
-        got = F.get(F.col("bins"), F.lit(position))
-        return got > self.cut if self.above else got <= self.cut
-
 
 def learn(rows: DataFrame, features: Sequence[str]) -> list[list[Test]]:
     """Rules for the rows whose ``positive`` is true.
@@ -50,21 +47,27 @@ def learn(rows: DataFrame, features: Sequence[str]) -> list[list[Test]]:
     ``rows`` has the features (double, not null), ``positive`` boolean and
     ``part`` int, an even random number from 0 to 2. No positive rows: no rules.
     """
-    quantiles = [i / QUANTILES for i in range(QUANTILES)]
-    cuts = rows.groupBy("positive").agg(*[F.percentile_approx(f, quantiles, 10_000).alias(f) for f in features]).collect()
-    values = {f: sorted({v for r in cuts for v in r[f] or []}) for f in features}
-    thresholds = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
-    bins = F.array(*[_bin(f, thresholds[f]) for f in features])
-    left = rows.select("positive", (F.col("part") == 0).alias("pruning"), bins.alias("bins")).checkpoint()
-    place = {f: i for i, f in enumerate(features)}
+    rows = rows.select("positive", (F.col("part") == 0).alias("pruning"), *features).checkpoint()
     rules: list[list[Test]] = []
-    while len(rules) < MAX_RULES:
-        rule = _prune(left, _grow(left, features, thresholds, place), place)
-        if not rule:
-            break
+    while True:
+        left = rows.filter(first_match(rules) == 0)
+        failed: set[str] = set()
+        rule: list[Test] = []
+        while not rule:
+            grown = _grow(left, features, failed)
+            if not grown:
+                return rules
+            rule = _prune(left, grown)
+            failed.add(grown[0].feature)
         rules.append(rule)
-        left = left.filter(~_all(t.on_bins(place[t.feature]) for t in rule))
-    return rules
+
+
+def _thresholds(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """Per feature, the middles between neighbouring quantiles of either class, extremes included."""
+    quantiles = [i / QUANTILES for i in range(QUANTILES + 1)]
+    cuts = rows.groupBy("positive").agg(*[F.percentile_approx(f, quantiles, 10_000).alias(f) for f in features]).collect()
+    values = {f: sorted({v for r in cuts for v in r[f] or []}) for f in features}
+    return {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
 
 
 def first_match(rules: Sequence[Sequence[Test]]) -> Column:
@@ -73,7 +76,7 @@ def first_match(rules: Sequence[Sequence[Test]]) -> Column:
         return F.lit(0)
     out = None
     for n, rule in enumerate(rules, 1):
-        holds = _all(t.on_values() for t in rule)
+        holds = _all(t.holds() for t in rule)
         out = F.when(holds, n) if out is None else out.when(holds, n)
     return out.otherwise(0)
 
@@ -91,43 +94,51 @@ def _all(conditions) -> Column:
     return out
 
 
-def _grow(rows, features, thresholds, place) -> list[Test]:
+def _grow(rows: DataFrame, features: Sequence[str], failed: set[str]) -> list[Test]:
+    """The rule that grows from the best range of a feature that has not ``failed``."""
     rule: list[Test] = []
     covered = rows.filter(~F.col("pruning"))
-    while len(rule) < MAX_TESTS:
-        counts = (covered.select("positive", F.posexplode("bins").alias("feature", "bin"))
+    while True:
+        thresholds = _thresholds(covered, features)
+        bins = F.array(*[_bin(f, thresholds[f]) for f in features])
+        counts = (covered.select("positive", F.posexplode(bins).alias("feature", "bin"))
                   .groupBy("feature", "bin", "positive").count().collect())
         table = {(r["feature"], r["bin"], r["positive"]): r["count"] for r in counts}
         good = sum(n for (f, _, p), n in table.items() if f == 0 and p)
         bad = sum(n for (f, _, p), n in table.items() if f == 0 and not p)
         if not good or not bad:
-            break
+            return rule
         best = None
-        for f in features:
-            p = q = 0
-            for cut, t in enumerate(thresholds[f]):
-                p += table.get((place[f], cut, True), 0)
-                q += table.get((place[f], cut, False), 0)
-                for above, a, b in ((False, p, q), (True, good - p, bad - q)):
-                    if a >= MIN_COVER:
-                        gain = a * (math.log2(a / (a + b)) - math.log2(good / (good + bad)))
-                        if gain > 1e-9 and (best is None or gain > best[0]):
-                            best = gain, Test(f, above, t, cut)
+        for place, f in enumerate(features):
+            if not rule and f in failed:
+                continue
+            cuts = thresholds[f]
+            # Positive and other rows up to each cut; a range lies between two of them.
+            below = [(0, 0)]
+            for cut in range(len(cuts) + 1):
+                below.append(tuple(below[-1][k] + table.get((place, cut, k == 0), 0) for k in (0, 1)))
+            for low, high in combinations(range(len(below)), 2):
+                p, q = (below[high][k] - below[low][k] for k in (0, 1))
+                if p >= MIN_COVER:
+                    gain = p * (math.log2(p / (p + q)) - math.log2(good / (good + bad)))
+                    if gain > 1e-9 and (best is None or gain > best[0]):
+                        best = gain, f, low, high
         if best is None:
-            break
-        rule.append(best[1])
-        covered = covered.filter(best[1].on_bins(place[best[1].feature]))
-    return rule
+            return rule
+        _, f, low, high = best
+        tests = [Test(f, True, thresholds[f][low - 1])] if low else []
+        tests += [Test(f, False, thresholds[f][high - 1])] if high <= len(thresholds[f]) else []
+        rule += tests
+        covered = covered.filter(_all(t.holds() for t in tests))
 
 
-def _prune(rows, rule: list[Test], place) -> list[Test]:
+def _prune(rows: DataFrame, rule: list[Test]) -> list[Test]:
     """The leading tests of the rule that do best on the pruning rows, or none."""
-    if not rule:
-        return []
-    heads = [_all(t.on_bins(place[t.feature]) for t in rule[:n]) for n in range(1, len(rule) + 1)]
+    heads = [_all(t.holds() for t in rule[:n]) for n in range(1, len(rule) + 1)]
     counted = rows.filter("pruning").agg(*[F.count_if(h & (F.col("positive") == positive)).alias(f"{n}{positive}")
                                            for n, h in enumerate(heads) for positive in (True, False)]).first()
     worth = [((p - q) / (p + q) if p + q else -1.0, -n) for n in range(len(heads))
              for p, q in [(counted[f"{n}True"], counted[f"{n}False"])]]
     value, n = max(worth)
-    return rule[:1 - n] if (value + 1) / 2 >= MIN_PRECISION else []
+    enough = counted[f"{-n}True"] >= MIN_COVER
+    return rule[:1 - n] if enough and (value + 1) / 2 >= MIN_PRECISION else []

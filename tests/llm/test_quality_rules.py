@@ -2,7 +2,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from matchlake.llm import quality
+from matchlake.llm import decision_list, quality
 
 
 def by_hand(text):
@@ -46,3 +46,17 @@ def test_no_labels_leave_the_base_limits(spark, documents, words):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r["doc_id"]: r["kept"] for r in quality.judged(docs, none).collect()} == {1: True, 2: False}
     assert quality.judged(documents([]), none).count() == 0
+
+
+def test_as_many_rules_as_there_are_kinds_of_junk(spark):
+    # Made-up shares: twelve narrow bands of values are junk, the last one rare and extreme.
+    rows = []
+    for i in range(12_000):
+        band = i % 25
+        value = band + (i * 37 % 100) / 100 if i % 200 else 90.0 + i % 7
+        rows.append((value, 1.0, band % 2 == 1 or value >= 90, i // 25 % 3))
+    data = spark.createDataFrame(rows, "x double, y double, positive boolean, part int")
+    rules = decision_list.learn(data, ["x", "y"])
+    judged = data.select("positive", (decision_list.first_match(rules) > 0).alias("rejected")).groupBy("positive", "rejected").count().collect()
+    count = {(r.positive, r.rejected): r["count"] for r in judged}
+    assert len(rules) > 8 and count.get((True, False), 0) == 0 and count.get((False, True), 0) < 60
