@@ -1,63 +1,85 @@
 """Scores texts with a hashed maximum-entropy language model.
 
-The probability of a token is factored: a softmax over groups of word classes,
-given the hashed n-grams and skip words before the token, times one over the classes
-of its group, times the token's share of its class. So a token touches the weights
-of a few groups and one group's classes only. The most frequent tokens have classes of their own, other frequent tokens
-are grouped by the frequent token that they follow most often, and the rest form
-the rare class, where a token's share comes from its corpus count.
+The probability of a token is factored: the word classes are the leaves of a binary
+tree, and the softmax of each inner node chooses between its two halves, given the
+hashed n-grams and skip words before the token; the token's share of its class comes
+last. So a token touches a few weights of each feature instead of one for every class.
+Without features a node's odds are those of the corpus counts. The most frequent tokens
+have classes of their own, other frequent tokens are grouped by the frequent token that
+they follow most often, and the rest form the rare class, where a token's share comes
+from its corpus count.
 
 Token counts, word classes and softmax all learn from every training document.
 The dictionary of frequent tokens is bounded and sent to the tasks; rare tokens
 meet their counts in a join. In each round of the softmax every task runs
 gradient steps over its share of the documents. The tasks' weights are then
-averaged block by block in Spark, each weight row by how often a task used it, so
+averaged block by block in Spark, each feature's by how often a task used it, so
 what a single task has seen counts in full and only one set of weights returns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.text import mix64, slices, spaced_words, words_of
+from matchlake.llm.text import slices, spaced_words, words_of
 from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.landed import read_input
 
 FREQUENT = 1 << 18
 ROUNDS = 3
 STEP_TOKENS = 2048
-RATE = 0.5
+RATE = 0.4
 
 SINGLE = 31  # classes of one token; as many classes of their followers
-CLASSES = 2 * SINGLE + 2
+LEVELS = 6
+CLASSES = 1 << LEVELS
 OTHER, RARE = CLASSES - 2, CLASSES - 1
-SIDE = 8  # groups of classes, and classes of a group
-BUCKETS = 1 << 14  # hashed features
-ROWS = 1 << 16  # weight rows: one for each feature, and the rest for features with groups
-BLOCK = 128  # weight rows that are averaged together
+FEATURE_BITS = 14
+FEATURES = 1 << FEATURE_BITS  # rows of weights, one weight in each for every node
+BLOCK = 32  # features whose weights are averaged together
 END = np.uint64(1)
 
+# Inner nodes from the root (1) to each class, and the half taken there: 1 for the lower classes, -1 for the upper.
+_LEVEL = np.arange(LEVELS)
+_CLASS = np.arange(CLASSES)[:, None]
+NODES = (1 << _LEVEL) + (_CLASS >> (LEVELS - _LEVEL))
+HALVES = (1 - 2 * ((_CLASS >> (LEVELS - 1 - _LEVEL)) & 1)).astype(np.float32)
 
-class Dictionary(NamedTuple):
+# One odd factor for each kind of feature; the upper bits of the product choose the weights.
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 62, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Leading bits of a token's hash that lead to its place in the dictionary.
+_LEAD = 20
+
+
+class Dictionary:
     """Frequent tokens by ascending hash, with count, class and log10 share of the class."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-    share: np.ndarray
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray):
+        self.hashes, self.counts, self.classes = hashes, counts, classes
+        size = np.bincount(classes, counts, CLASSES)
+        self.share = np.log10(counts / size[classes])
+        leads = np.bincount((hashes >> np.uint64(64 - _LEAD)).astype(np.int64), minlength=1 << _LEAD)
+        self._begin = (np.cumsum(leads) - leads).astype(np.int32)
+        self._most = int(leads.max())
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Row of each token, -1 for others."""
         if not len(self.hashes):
             return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at, -1)
+        row = self._begin.take((tokens >> np.uint64(64 - _LEAD)).view(np.int64)).astype(np.int64)
+        for _ in range(self._most):  # tokens with the same leading bits lie side by side
+            row += self.hashes.take(row, mode="clip") < tokens
+        np.minimum(row, len(self.hashes) - 1, out=row)
+        return np.where(self.hashes.take(row) == tokens, row, -1)
+
+    def classes_of(self, row: np.ndarray) -> np.ndarray:
+        """Class of the tokens in these rows; -1 stands for rare ones."""
+        return np.append(self.classes, RARE)[row]
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,69 +90,58 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features_of(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Weight rows for each token: the last word, the last two, and single words further back."""
-    def back(n: int) -> np.ndarray:
-        before = np.concatenate([np.zeros(n, np.uint64), tokens[:-n]])[:len(tokens)]
-        other = np.concatenate([np.full(n, -1), text[:-n]])[:len(tokens)]
-        return np.where(other == text, before, np.uint64(0))
-
-    one, two, three = back(1), back(2), back(3)
+    """Feature rows before each token, by kind: the last word, the last two, and single words further back."""
+    back = np.zeros((3, len(tokens)), dtype=np.uint64)
+    for n in range(1, min(4, len(tokens))):
+        np.multiply(tokens[:-n], text[n:] == text[:-n], out=back[n - 1, n:])
+    one, two, three = back
     kinds = (one, one * np.uint64(3) + two * np.uint64(5), two, three)
-    return np.stack([mix64(k + np.uint64((i + 1) << 40)) >> np.uint64(50) for i, k in enumerate(kinds)], axis=1).astype(np.int64)
+    return np.stack([(kind + np.uint64(1)) * factor >> np.uint64(64 - FEATURE_BITS)
+                     for kind, factor in zip(kinds, _FACTORS)]).view(np.int64)
 
 
-def choices_of(features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(weight rows, bias row, option taken) of every token's two choices: of a group, then of a class in it.
+def corpus_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of the lower half at every node, from the number of tokens in each class."""
+    odds = np.zeros(CLASSES, dtype=np.float32)
+    for level in range(LEVELS):
+        lower, upper = (counts + 1.0).reshape(1 << level, 2, -1).sum(2).T
+        odds[1 << level:2 << level] = np.log(lower / upper)
+    return odds
 
-    The first half are the choices of groups. Rows of features with groups are hashed.
-    """
-    group = target // SIDE
-    mixed = ((features * SIDE + group[:, None] + 1) * 2654435761 & 0xFFFFFFFF) * (ROWS - BUCKETS) >> 32
-    return (np.concatenate([features, BUCKETS + mixed]), np.concatenate([np.zeros(len(group), dtype=np.int64), 1 + group]),
-            np.concatenate([group, target % SIDE]))
+
+def _margins(weights: np.ndarray, odds: np.ndarray, at: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log odds of the half that each token takes at its nodes; ``at`` has the weights of each kind of feature."""
+    margins = odds.take(NODES.take(target, axis=0))
+    for kind in at:
+        margins += weights.take(kind)
+    margins *= HALVES.take(target, axis=0)
+    return margins
 
 
-def _scores(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Score of every option, at most 0, before normalisation."""
-    scores = weights.take(ROWS + bias, axis=0)
-    for kind in rows.T:
-        scores += weights.take(kind, axis=0)
-    highest = scores[:, 0].copy()
-    for option in scores.T[1:]:
-        np.maximum(highest, option, out=highest)
-    scores -= highest[:, None]
-    return scores
+def _weights_at(features: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return features[:, :, None] * CLASSES + NODES.take(target, axis=0)
 
 
-def log_odds(weights: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
+def log_odds(weights: np.ndarray, odds: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log probability of each token's class."""
-    rows, bias, own = choices_of(features, target)
-    scores = _scores(weights, rows, bias)
-    odds = scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
-    return odds[:len(target)] + odds[len(target):]
+    found = []
+    for low in range(0, len(target), STEP_TOKENS):
+        own, taken = features[:, low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
+        margins = _margins(weights, odds, _weights_at(own, taken), taken)
+        found.append(-np.log1p(np.exp(np.minimum(-margins, 80))).sum(1))
+    return np.concatenate(found) if found else np.zeros(0)
 
 
-def _fit(weights: np.ndarray, used: np.ndarray, features: np.ndarray, target: np.ndarray) -> None:
-    """Gradient steps over the tokens in order, with a rate per weight row that falls with use."""
+def _fit(weights: np.ndarray, used: np.ndarray, odds: np.ndarray, features: np.ndarray, target: np.ndarray,
+         rate: float = RATE) -> None:
+    """Gradient steps over the tokens in order, with a rate per feature that falls with its use."""
     for low in range(0, len(target), STEP_TOKENS):
-        rows, bias, own = choices_of(features[low:low + STEP_TOKENS], target[low:low + STEP_TOKENS])
-        slope = np.exp(_scores(weights, rows, bias))
-        slope /= -slope.sum(1, keepdims=True)
-        slope[np.arange(len(own)), own] += 1
-        flat = rows.ravel().astype(np.uint16)
-        order = np.argsort(flat, kind="stable")
-        ranked = flat[order]
-        begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        row = ranked[begin].astype(np.int64)
-        uses = used.take(row) + (np.append(begin[1:], len(flat)) - begin)
-        used[row] = uses
-        total = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begin)
-        total *= (RATE / np.sqrt(uses)).astype(np.float32)[:, None]
-        total += weights.take(row, axis=0)
-        weights[row] = total
-        used[ROWS:] += np.bincount(bias, minlength=SIDE + 1)
-        total = np.stack([np.bincount(bias, option, SIDE + 1) for option in slope.T], axis=1)
-        weights[ROWS:] += RATE * total / np.sqrt(used[ROWS:])[:, None]
+        own, taken = features[:, low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
+        at = _weights_at(own, taken)
+        slope = HALVES.take(taken, axis=0) / (1 + np.exp(np.minimum(_margins(weights, odds, at, taken), 80)))
+        used += np.bincount(own.ravel(), minlength=FEATURES)
+        rates = (rate / np.sqrt(used.take(own))).astype(np.float32)
+        np.add.at(weights, at.ravel(), (rates[:, :, None] * slope).ravel())
 
 
 def held_out(doc_id: Column) -> Column:
@@ -151,15 +162,16 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 def _least_count(counts: DataFrame) -> int:
-    """The count from which on no more than FREQUENT tokens are left.
+    """The count, at least 2, from which on no more than FREQUENT tokens are left.
 
+    Tokens that occur once stay rare, so that the rare class learns where new ones occur.
     Counts up to FREQUENT are tallied by value; higher ones fall together.
     """
     tally = counts.groupBy(F.least("n", F.lit(FREQUENT)).alias("n")).agg(F.count("*").alias("tokens"))
     total, least = 0, FREQUENT + 1
     for r in tally.orderBy(F.desc("n")).collect():
         total += r["tokens"]
-        if total > FREQUENT:
+        if total > FREQUENT or r["n"] < 2:
             break
         least = r["n"]
     return least
@@ -174,7 +186,7 @@ def _dictionary(counts: DataFrame, docs: DataFrame) -> Dictionary:
     rank = np.argsort(order)  # row of the n-th most frequent token
     single = np.full(len(hashes) + 1, -1)
     single[rank[:SINGLE]] = np.arange(min(SINGLE, len(hashes)))
-    words = Dictionary(hashes, counted, single, single)
+    words = Dictionary(hashes, counted, np.zeros(len(hashes), dtype=np.int64))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,43 +207,41 @@ def _dictionary(counts: DataFrame, docs: DataFrame) -> Dictionary:
     classes = np.full(len(hashes), OTHER)
     classes[chosen["token"].to_numpy(dtype=np.int64)] = SINGLE + chosen["before"].to_numpy(dtype=np.int64)
     classes = np.where(single[:-1] >= 0, single[:-1], classes)
-    size = np.bincount(classes, counted, CLASSES)
-    return Dictionary(hashes, counted, classes, np.log10(counted / size[classes]))
+    return Dictionary(hashes, counted, classes)
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, weights) from all tasks' (block, weights, used), each row weighted by its use."""
+    """(block, weights) from all tasks' (block, weights, used), each feature weighted by its use."""
     total: dict[int, np.ndarray] = {}
     uses: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, weights, used in zip(*(c.to_pylist() for c in batch.columns)):
             n = np.frombuffer(used, dtype=np.float32).astype(np.float64)
-            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), SIDE) * n[:, None]
+            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), CLASSES) * n[:, None]
             total[block] = total.get(block, 0) + part
             uses[block] = uses.get(block, 0) + n
     means = [(total[b] / np.maximum(uses[b], 1)[:, None]).astype(np.float32).tobytes() for b in total]
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(means, pa.binary())], names=["block", "weights"])
 
 
-def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
+def _train(docs: DataFrame, words: Dictionary, odds: np.ndarray) -> np.ndarray:
     """Softmax weights after ROUNDS passes over ``docs`` (text), each from the last one's mean."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(words)
-    size = ROWS + SIDE + 1
-    weights = np.zeros((size, SIDE), dtype=np.float32)
-    for _ in range(ROUNDS):
+    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
+    for n in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, used = start.value.copy(), np.ones(size, dtype=np.float64)
+        def fit(batches: Iterator[pa.RecordBatch], rate: float = RATE / (n + 1)) -> Iterator[pa.RecordBatch]:
+            own, used = start.value.copy(), np.ones(FEATURES)
             for batch in batches:
                 texts = batch.column(0).to_pylist()
                 for low, high in slices(texts):
                     tokens, text = tokens_of(texts[low:high])
-                    row = shared.value.find(tokens)
-                    _fit(own, used, features_of(tokens, text), np.where(row >= 0, shared.value.classes[row], RARE))
+                    kind = shared.value.classes_of(shared.value.find(tokens))
+                    _fit(own.reshape(-1), used, odds, features_of(tokens, text), kind, rate)
             seen = (used - 1).astype(np.float32)
-            blocks = [b for b in range(0, size, BLOCK) if seen[b:b + BLOCK].any()]
+            blocks = [b for b in range(0, FEATURES, BLOCK) if seen[b:b + BLOCK].any()]
             yield pa.RecordBatch.from_arrays([
                 pa.array([b // BLOCK for b in blocks], pa.int32()), pa.array([own[b:b + BLOCK].tobytes() for b in blocks], pa.binary()),
                 pa.array([seen[b:b + BLOCK].tobytes() for b in blocks], pa.binary())], names=["block", "weights", "used"])
@@ -240,7 +250,7 @@ def _train(docs: DataFrame, words: Dictionary) -> np.ndarray:
                  .mapInArrow(_average, "block int, weights binary"))
         weights = weights.copy()
         for r in means.collect():
-            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, SIDE)
+            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, CLASSES)
             weights[r["block"] * BLOCK:r["block"] * BLOCK + len(part)] = part
         start.unpersist()
     return weights
@@ -258,7 +268,10 @@ def score(docs: DataFrame) -> DataFrame:
     counts = token_counts(known).checkpoint()
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words = _dictionary(counts, known.select("text"))
-    weights = _train(known.select("text"), words)
+    in_class = np.bincount(words.classes, words.counts, CLASSES)
+    in_class[RARE] = n - words.counts.sum()
+    odds = corpus_odds(in_class)
+    weights = _train(known.select("text"), words, odds)
     rare_mass = float(np.log10(n - words.counts.sum() + v - len(words.hashes) + 1))
     shared = docs.sparkSession.sparkContext.broadcast((words, weights))
 
@@ -271,10 +284,8 @@ def score(docs: DataFrame) -> DataFrame:
                 tokens, text = tokens_of(texts[low:high])
                 row = words.find(tokens)
                 found = row >= 0
-                kind = np.where(found, words.classes[row], RARE) if len(words.hashes) else np.full(len(row), RARE)
-                features = features_of(tokens, text)
-                parts = [slice(at, at + (1 << 14)) for at in range(0, len(tokens), 1 << 14)]
-                odds = np.concatenate([log_odds(weights, features[part], kind[part]) for part in parts]) / np.log(10)
+                kind = words.classes_of(row)
+                score = log_odds(weights, odds, features_of(tokens, text), kind) / np.log(10)
                 inside = np.zeros(len(tokens))
                 inside[found] = words.share[row[found]]
                 inside[~found] = -rare_mass
@@ -285,7 +296,7 @@ def score(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, many), batch.column(1).slice(low, many),
                     pa.array(np.bincount(text, minlength=many)), pa.array(np.bincount(text[found], minlength=many)),
-                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, odds + inside, many)),
+                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, score + inside, many)),
                     pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(left))],
                     names=["row", "doc_id", "n_tokens", "n_known", "plain", "score", "rare"])
 
