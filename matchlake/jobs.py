@@ -207,6 +207,7 @@ def champion_pool_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def participant_star(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
+    land.keep_parsed()  # names come from every document, facts from each match's last one
     stored = players.upsert_players(land.table("player_state"), documents.player_occurrences(land.valid))
     return analytics.participant_star(land.fact_rows, stored, land.champions, land.queues)
 

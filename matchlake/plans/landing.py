@@ -33,6 +33,10 @@ class Landing:
     def valid(self) -> DataFrame:
         return documents.valid_docs(self.parsed)
 
+    def keep_parsed(self) -> None:
+        """Stores the valid documents' declared fields, for jobs that use them more than once."""
+        self.valid = self.valid.checkpoint()
+
     @cached_property
     def winners(self) -> DataFrame:
         return documents.winning_docs(self.valid)
