@@ -86,8 +86,8 @@ def invalid_match_documents(parsed: DataFrame, with_body: bool = False) -> DataF
     """One row per distinct rejected landed row: doc_seq and the first failing reason."""
     cols = ["doc_seq", "reason"] + (["body", "landed_at"] if with_body else [])
     rejected = parsed.filter(F.col("reason").isNotNull())
-    # Rows equal in doc_seq are copies, so one row per doc_seq and body remains.
-    return rejected.select(*cols, *([] if with_body else ["body"])).dropDuplicates(["doc_seq", "body"]).select(*cols)
+    # Rows equal in doc_seq are copies, so their text need not be compared.
+    return rejected.select(*cols).dropDuplicates(["doc_seq"])
 
 
 def valid_docs(parsed: DataFrame) -> DataFrame:
