@@ -1,3 +1,4 @@
+from matchlake.operators.joins import estimated_bytes
 from matchlake.sources.store import TableStore
 
 
@@ -36,3 +37,8 @@ def test_revisioned_tables_keep_the_latest_row_per_key(spark, scratch):
     store.compact("matches", None, 4)
     assert store.live_segments("matches") == 1
     assert sorted((r.matchid, r.duration) for r in store.read("matches").collect()) == got
+
+
+def test_a_table_without_segments_is_known_to_be_empty(spark, scratch):
+    # So a first load joins with nothing instead of shuffling its rows to an empty table.
+    assert estimated_bytes(TableStore(spark, str(scratch)).read("match_participants")) == 0
