@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import small_side
+from matchlake.functions.exprs import match_number
+from matchlake.operators.joins import counted_side, small_side
 from matchlake.operators.merge import row_changes
 from matchlake.plans import documents, loads
 from matchlake.schemas import MATCHES, REJECTS_SCHEMA, TABLES
@@ -80,12 +81,21 @@ def retract_documents(store: TableStore, match_docs: DataFrame, player_state: Da
         loads.stored_players(player_state.join(renamed, "puuid", "left_semi")),
         loads.without(documents.player_occurrences(valid), erased, "puuid").join(small_side(renamed.select("puuid")), "puuid", "left_semi"))
     named = ["gamename", "tagline", "_name_seq"]
-    facts, items = store.read("match_participants"), store.read("participant_items")
+    # Rows of other match numbers stay where they are; only the rest is looked at closely.
+    numbers, few = counted_side(matchids.select(match_number("matchid").alias("number")).distinct().checkpoint())
+
+    def split(name: str, column: str) -> tuple[DataFrame, DataFrame]:
+        rows, same = store.read(name), match_number(column) == numbers["number"]
+        return rows.join(numbers, same, "left_anti"), rows.join(numbers, same, "left_semi").checkpoint()
+
+    stored = {"matches": split("matches", "matchid"), "match_participants": split("match_participants", "matchid"),
+              "participant_items": split("participant_items", "participantid")}
+    matches, facts, items = (near for _, near in stored.values())
     old_facts = facts.join(matchids, "matchid", "left_semi")
     owned = loads.without(documents.owned_item_rows(winners), erased, "puuid")
     # For each table, its rows that the batch had a part in, and what takes their place.
     parts = {
-        "matches": (store.read("matches").join(matchids, "matchid", "left_semi"),
+        "matches": (matches.join(matchids, "matchid", "left_semi"),
                     winners.select(*MATCHES.column_names, F.col("doc_seq").alias("_source_seq"))),
         "participant_items": (items.join(old_facts.select("participantid"), "participantid", "left_semi"),
                               owned.select("participantid", "itemid", "item_slot")),
@@ -99,8 +109,10 @@ def retract_documents(store: TableStore, match_docs: DataFrame, player_state: Da
         change = row_changes(loads.public_columns(old), loads.public_columns(new), key)
         rows[name] = (before, change["removed"], change["added"], change["changed"])
         if any(change.values()) or name in ("matches", "players"):
-            rest = store.read(name).join(old.select(*key), key, "left_anti")
-            store.replace(name, rest.unionByName(new, allowMissingColumns=True))
+            far, near = stored.get(name, (None, players))
+            rest = near.join(old.select(*key), key, "left_anti").unionByName(new, allowMissingColumns=True)
+            store.replace(name, rest if far is None else far.unionByName(rest, allowMissingColumns=True),
+                          arranged=few and far is not None)
     rejects = store.read("rejects", REJECTS_SCHEMA)
     left = rejects.join(seqs, "doc_seq", "left_anti")
     before, after = rejects.count(), left.count()
