@@ -38,12 +38,20 @@ def erase_players(store: TableStore, puuids: DataFrame) -> DataFrame:
     """
     ids = puuids.select("puuid")
     _extend_list(store, loads.ERASED, ids)
-    gone = small_side(store.read(*loads.ERASED))
+    gone, few = counted_side(store.read(*loads.ERASED), row_bytes=128)
     facts = store.read("match_participants")
-    # Item rows name their player only through the fact, so they go before it.
+    # Item rows name their player only through the fact, so they go before it. A participant id begins with
+    # the puuid: only rows that begin like an erased one are looked up, and the others stay where they are.
+    items, alike = store.read("participant_items"), []
+    for length in [r[0] for r in store.read(*loads.ERASED).select(F.length("puuid")).distinct().collect()]:
+        same = F.substring("participantid", 1, length) == gone["puuid"]
+        alike.append(items.join(gone, same, "left_semi"))
+        items = items.join(gone, same, "left_anti")
+    erased_facts = facts.join(gone, "puuid", "left_semi").select("participantid")
+    for rows in alike:
+        items = items.unionByName(rows.join(erased_facts, "participantid", "left_anti"))
     kept = {
-        "participant_items": store.read("participant_items").join(
-            facts.join(gone, "puuid", "left_semi").select("participantid"), "participantid", "left_anti"),
+        "participant_items": items,
         "match_participants": facts.join(gone, "puuid", "left_anti"),
         "players": store.read("players").join(gone, "puuid", "left_anti"),
     }
@@ -52,7 +60,7 @@ def erase_players(store: TableStore, puuids: DataFrame) -> DataFrame:
         before = store.count(name)
         erased = before - left.count()
         if erased:
-            store.replace(name, left)
+            store.replace(name, left, arranged=few and name != "players")
         rows[name] = (before, erased)
     return store.spark.createDataFrame(
         [(n, rows[n][0], rows[n][1], rows[n][0] - rows[n][1]) for n in loads.MATCH_TABLES if n in rows], ERASE_RESULT)
