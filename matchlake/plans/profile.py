@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.exprs import patch_of
-from matchlake.operators.joins import small_side
+from matchlake.operators.joins import counted_side
 from matchlake.plans.documents import is_json_object
 
 
@@ -48,7 +48,8 @@ def document_field_profile(match_docs: DataFrame) -> DataFrame:
     """
     docs = match_docs.select("doc_seq", "body").filter(is_json_object("body"))
     # Only documents that landed again are compared, so few bodies are shuffled.
-    again = small_side(docs.groupBy("doc_seq").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_seq"))
+    again, _ = counted_side(
+        docs.groupBy("doc_seq").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_seq").checkpoint())
     once = docs.join(again, "doc_seq", "left_anti").unionByName(
         docs.join(again, "doc_seq", "left_semi").dropDuplicates(["doc_seq"]))
 

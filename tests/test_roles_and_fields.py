@@ -54,3 +54,10 @@ def test_every_field_is_profiled(spark):
         ("15.3", "info.new[]", "array"): (1, 2), ("15.3", "info.new[][]", "number"): (1, 1),
         (None, "info", "object"): (1, 1), (None, "info.gameVersion", "number"): (1, 2), (None, "info", "null"): (1, 1)}
     assert profile.document_field_profile(frame(spark, ["x"])).count() == 0
+
+
+def test_profile_shuffles_no_text_of_documents_that_landed_once(spark):
+    docs = frame(spark, [match(1, [participant("a")]), match(2, [participant("b")])])
+    got = profile.document_field_profile(docs.unionByName(docs.filter("doc_seq = 1")))
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.documents for r in got.filter("path = 'info'").collect()} == {2}
