@@ -5,8 +5,10 @@ import datetime as dt
 import json
 
 from matchlake import jobs
+from matchlake.plans import daily
+from matchlake.sources.store import TableStore
 
-from docs import match, participant
+from docs import frame, match, participant
 
 UTC = dt.timezone.utc
 DAY = dt.date(2026, 7, 1)
@@ -79,3 +81,13 @@ def test_days_build_on_each_other(spark, scratch):
     state = {r.puuid: (r.track_history, r.last_date_processed) for r in store.read("players").collect()}
     assert state["s"] == (True, days[2]) and state["old"] == (False, DAY)
     assert collections.Counter(r.reason for r in store.read("rejects", "doc_seq bigint, reason string, body string").collect()) == {"no_puuid": 1}
+
+
+def test_documents_of_few_matches_are_found_without_a_shuffle(spark, scratch):
+    docs = frame(spark, [match(n, [participant("a")]) for n in (1, 2, 3)])
+    store = TableStore(spark, str(scratch))
+    daily.index_landed(store, docs)
+    wanted = store.read(*daily.LANDED_IDS).filter("doc_seq = 2").select("matchid").checkpoint()
+    got = daily.documents_of(store, docs, wanted)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [r.doc_seq for r in got.collect()] == [2]
