@@ -146,7 +146,8 @@ def playstyle_clusters(fact_rows: DataFrame, k: int = 6, min_facts: int = 10, se
     """Players with ``min_facts`` unmasked facts grouped into ``k`` clusters of standardised mean stats."""
     means = (unmasked(fact_rows).groupBy("puuid")
              .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in PLAYSTYLE_STATS])
-             .filter(F.col("_n") >= min_facts).na.fill(0.0, subset=PLAYSTYLE_STATS))
+             .filter(F.col("_n") >= min_facts).na.fill(0.0, subset=PLAYSTYLE_STATS)
+             .checkpoint())  # fitting passes over the players many times, over their facts once
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=PLAYSTYLE_STATS, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
