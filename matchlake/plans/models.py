@@ -192,6 +192,7 @@ def churn_risk_model(fact_rows: DataFrame, cut: dt.date = CHURN_CUT) -> DataFram
     for c in feats:
         data = data.withColumn(c, F.col(c).cast("double"))
     data = data.withColumn("_log_games", F.log1p("games")).withColumn("_log_recency", F.log1p("recency"))
+    data = data.checkpoint()  # fitting and scoring pass over the players several times, over their facts once
     cols = feats + ["_log_games", "_log_recency"]
     test = F.pmod(F.xxhash64("puuid"), F.lit(5)) == 0
     pipe = Pipeline(stages=[

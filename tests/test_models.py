@@ -57,6 +57,15 @@ def test_playstyles_beat_random_centres(land):
     assert wcss <= d.min(axis=1).sum()
 
 
+@pytest.mark.parametrize("model", [models.churn_risk_model, models.playstyle_clusters])
+def test_fitting_does_not_compute_the_facts_again(land, monkeypatch, model):
+    plans, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or fit(self, df))
+    model(land.fact_rows)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_win_model_scores_held_out_facts(land):
     out = models.win_prediction_model(land.fact_rows)
     test_facts = models.unmasked(land.fact_rows).filter(models.is_test_match())
