@@ -16,10 +16,10 @@ from matchlake.session import run_folder
 
 FIRST_RATING = 1500.0
 K = 32.0
-# Days of changes that are read beside the last full table of ratings.
+# Days of ratings that are read beside the last table of those still needed.
 DAYS_BETWEEN_TABLES = 16
 
-RATING = "puuid string, rating double, matches bigint, day date"
+RATING = "puuid string, rating double, matches bigint, next date, day date"
 
 
 def player_elo_ratings_by_day(fact_rows: DataFrame, k: float = K, first: float = FIRST_RATING) -> DataFrame:
@@ -27,33 +27,37 @@ def player_elo_ratings_by_day(fact_rows: DataFrame, k: float = K, first: float =
 
     Rated are unmasked matches with a time, a winner and a loser. Days are computed
     one after the other, each as one distributed job: it reads that day's facts and
-    the latest ratings, and writes the ratings that changed.
+    its players' ratings, and writes the ratings that changed. Every rating carries
+    the next day that its player has a rated match, so a day picks the ratings it
+    needs by that date, and only these are shuffled.
     """
     spark = fact_rows.sparkSession
     folder = run_folder(spark, "player_elo_ratings_by_day")
     match = Window.partitionBy("matchid")
+    # Latest day first, so that the rows before a day's own are those of later days.
+    later = Window.partitionBy("puuid").orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
     rated = (fact_rows.filter(~F.col("masked") & F.col("day").isNotNull()).select("day", "matchid", "puuid", "win")
-             .withColumn("_both", F.min("win").over(match) != F.max("win").over(match)).filter("_both").drop("_both"))
+             .withColumn("_both", F.min("win").over(match) != F.max("win").over(match)).filter("_both").drop("_both")
+             .withColumn("next", F.min("day").over(later)))
     rated.hint("rebalance", "day").write.partitionBy("day").parquet(f"{folder}/facts")
-    facts = spark.read.schema("matchid string, puuid string, win boolean, day date").parquet(f"{folder}/facts")
+    facts = spark.read.schema("matchid string, puuid string, win boolean, next date, day date").parquet(f"{folder}/facts")
     days = [r.day for r in facts.select("day").distinct().orderBy("day").collect()]
 
     def changed(since: int, until: int) -> DataFrame:
         paths = [f"{folder}/changes/day={d}" for d in days[since:until]]
-        return spark.read.schema(RATING).option("basePath", f"{folder}/changes").parquet(*paths).select("puuid", "rating", "day")
+        return spark.read.schema(RATING).option("basePath", f"{folder}/changes").parquet(*paths).select("puuid", "rating", "next")
 
-    table, at = None, 0  # ratings before day number ``at``
+    table, at = None, 0  # ratings from before day number ``at`` that it or a later day needs
     for n, day in enumerate(days):
         known = [df for df in (table, changed(at, n) if n > at else None) if df is not None]
-        today = facts.filter(F.col("day") == F.lit(day)).select("matchid", "puuid", "win")
+        today = facts.filter(F.col("day") == F.lit(day)).select("matchid", "puuid", "win", "next")
         if known:
             latest = known[0] if len(known) == 1 else known[0].unionByName(known[1])
-            latest = latest.groupBy("puuid").agg(F.max_by("rating", "day").alias("rating"), F.max("day").alias("day"))
             if n - at == DAYS_BETWEEN_TABLES:
-                latest.write.parquet(f"{folder}/table-{n}")
-                latest = table = spark.read.parquet(f"{folder}/table-{n}")
+                latest.filter(F.col("next") >= F.lit(day)).write.parquet(f"{folder}/table-{n}")
+                latest = table = spark.read.schema("puuid string, rating double, next date").parquet(f"{folder}/table-{n}")
                 at = n
-            today = today.join(latest.drop("day"), "puuid", "left")
+            today = today.join(latest.filter(F.col("next") == F.lit(day)).drop("next"), "puuid", "left")
         else:
             today = today.withColumn("rating", F.lit(None).cast("double"))
         today = today.withColumn("rating", F.coalesce("rating", F.lit(first)))
@@ -61,7 +65,7 @@ def player_elo_ratings_by_day(fact_rows: DataFrame, k: float = K, first: float =
         # What the winners gain, the losers lose.
         gain = k * (1 - 1 / (1 + F.pow(F.lit(10.0), -lead / 400)))
         (today.withColumn("change", F.when(F.col("win"), gain).otherwise(-gain)).groupBy("puuid")
-         .agg((F.first("rating") + F.sum("change")).alias("rating"), F.count(F.lit(1)).alias("matches"))
+         .agg((F.first("rating") + F.sum("change")).alias("rating"), F.count(F.lit(1)).alias("matches"), F.first("next").alias("next"))
          .write.parquet(f"{folder}/changes/day={day}"))
     if not days:
         return spark.createDataFrame([], RATING).select("puuid", "day", "rating", "matches")

@@ -66,6 +66,18 @@ def test_ratings_equal_a_plain_version_in_any_landing_order(spark, monkeypatch):
         assert all(n == want[k][1] and math.isclose(v, want[k][0], abs_tol=1e-9) for k, (v, n) in rows.items())
 
 
+def test_only_ratings_still_needed_are_carried_on(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ratings, "DAYS_BETWEEN_TABLES", 2)
+    monkeypatch.setattr(ratings, "run_folder", lambda *_: str(scratch))
+    # Players a and b meet every day; the others play once.
+    bodies = [_body(n, n, ["a", f"x{n}"], ["b", f"y{n}"]) for n in range(6)]
+    assert ratings.player_elo_ratings_by_day(_facts(spark, bodies)).count() == 24
+    tables = sorted(scratch.glob("table-*"))
+    assert len(tables) == 2
+    for table in tables:
+        assert sorted(r.puuid for r in spark.read.parquet(str(table)).collect()) == ["a", "b"]
+
+
 def test_champion_effects_solve_the_whole_least_squares_problem(spark):
     rng = random.Random(4)
     bodies = []
