@@ -16,13 +16,17 @@ thresholds x 2 rows, reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.matrices import added_up
+
 QUANTILES = 32
 # A rule must be right this often on the pruning rows, and cover this many positive rows of either part.
 MIN_PRECISION = 0.8
@@ -81,10 +85,20 @@ def first_match(rules: Sequence[Sequence[Test]]) -> Column:
     return out.otherwise(0)
 
 
-def _bin(feature: str, thresholds: list[float]) -> Column:
-    """How many thresholds lie below the value."""
-    steps = F.array(*[F.lit(t) for t in thresholds]).cast("array<double>")
-    return F.size(F.filter(steps, lambda t: t < F.col(feature)))
+def _histograms(rows: DataFrame, features: Sequence[str], thresholds: dict[str, list[float]]) -> np.ndarray:
+    """Positive and other rows per feature (two lines each) by how many of its thresholds lie below the value.
+
+    Every task counts its own rows, so what is shuffled does not grow with them.
+    """
+    size = 1 + max(map(len, thresholds.values()))
+
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        positive = batch.column("positive").to_numpy(zero_copy_only=False)
+        yield np.array([np.bincount(np.searchsorted(thresholds[f], batch.column(f).to_numpy()[picked]), minlength=size)
+                        for f in features for picked in (positive, ~positive)])
+
+    counts = added_up(rows.select("positive", *features), size, count, "bigint")
+    return counts if len(counts) else np.zeros((2 * len(features), size), int)
 
 
 def _all(conditions) -> Column:
@@ -100,12 +114,8 @@ def _grow(rows: DataFrame, features: Sequence[str], failed: set[str]) -> list[Te
     covered = rows.filter(~F.col("pruning"))
     while True:
         thresholds = _thresholds(covered, features)
-        bins = F.array(*[_bin(f, thresholds[f]) for f in features])
-        counts = (covered.select("positive", F.posexplode(bins).alias("feature", "bin"))
-                  .groupBy("feature", "bin", "positive").count().collect())
-        table = {(r["feature"], r["bin"], r["positive"]): r["count"] for r in counts}
-        good = sum(n for (f, _, p), n in table.items() if f == 0 and p)
-        bad = sum(n for (f, _, p), n in table.items() if f == 0 and not p)
+        counts = _histograms(covered, features, thresholds).tolist()
+        good, bad = sum(counts[0]), sum(counts[1])
         if not good or not bad:
             return rule
         best = None
@@ -116,7 +126,7 @@ def _grow(rows: DataFrame, features: Sequence[str], failed: set[str]) -> list[Te
             # Positive and other rows up to each cut; a range lies between two of them.
             below = [(0, 0)]
             for cut in range(len(cuts) + 1):
-                below.append(tuple(below[-1][k] + table.get((place, cut, k == 0), 0) for k in (0, 1)))
+                below.append(tuple(below[-1][k] + counts[2 * place + k][cut] for k in (0, 1)))
             for low, high in combinations(range(len(below)), 2):
                 p, q = (below[high][k] - below[low][k] for k in (0, 1))
                 if p >= MIN_COVER:

@@ -48,6 +48,15 @@ def test_no_labels_leave_the_base_limits(spark, documents, words):
     assert quality.judged(documents([]), none).count() == 0
 
 
+def test_counting_sends_as_many_rows_however_many_are_labelled(spark, monkeypatch):
+    made, add = [], decision_list.added_up
+    monkeypatch.setattr(decision_list, "added_up", lambda *args: made.append(add(*args)) or made[-1])
+    data = spark.range(9000).selectExpr("id % 100 / 10D x", "1D y", "id % 100 < 20 positive", "int(id % 3) part")
+    rules = decision_list.learn(data, ["x", "y"])
+    assert [[t.feature for t in rule] for rule in rules] == [["x"]]
+    assert made and all(m.shape[0] == 4 and m[:2].sum() == m[2:].sum() for m in made)
+
+
 def test_as_many_rules_as_there_are_kinds_of_junk(spark):
     # Made-up shares: twelve narrow bands of values are junk, the last one rare and extreme.
     rows = []
