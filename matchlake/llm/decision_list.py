@@ -16,17 +16,15 @@ thresholds x 2 rows, reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.matrices import added_up
-
 QUANTILES = 32
 # A rule must be right this often on the pruning rows, and cover this many positive rows of either part.
 MIN_PRECISION = 0.8
@@ -85,20 +83,31 @@ def first_match(rules: Sequence[Sequence[Test]]) -> Column:
     return out.otherwise(0)
 
 
-def _histograms(rows: DataFrame, features: Sequence[str], thresholds: dict[str, list[float]]) -> np.ndarray:
-    """Positive and other rows per feature (two lines each) by how many of its thresholds lie below the value.
+def _counts(rows: DataFrame, bins: Sequence[Column]) -> DataFrame:
+    """(line, bin, n): positive and other rows by each of the bins, two lines for each.
 
-    Every task counts its own rows, so what is shuffled does not grow with them.
+    Every bin has an aggregation of its own, which counts inside the tasks first, so
+    no rows are made and what is shuffled does not grow with them.
     """
-    size = 1 + max(map(len, thresholds.values()))
+    counts = [rows.groupBy((F.lit(2 * place) + F.when(F.col("positive"), 0).otherwise(1)).alias("line"), found.alias("bin"))
+              .agg(F.count("*").alias("n")) for place, found in enumerate(bins)]
+    return reduce(DataFrame.unionAll, counts)
+
 
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        positive = batch.column("positive").to_numpy(zero_copy_only=False)
-        yield np.array([np.bincount(np.searchsorted(thresholds[f], batch.column(f).to_numpy()[picked]), minlength=size)
-                        for f in features for picked in (positive, ~positive)])
+def added_up(rows: DataFrame, bins: Sequence[Column], size: int) -> np.ndarray:
+    """The counts of rows as a matrix with ``size`` columns, one for each value of a bin."""
+    total = np.zeros((2 * len(bins), size), int)
+    for r in _counts(rows, bins).collect():
+        total[r["line"], r["bin"]] = r["n"]
+    return total
+
+
+def _histograms(rows: DataFrame, features: Sequence[str], thresholds: dict[str, list[float]]) -> np.ndarray:
+    """Positive and other rows per feature (two lines each) by how many of its thresholds lie below the value."""
+    def below(feature: str) -> Column:
+        return F.size(F.filter(F.lit(thresholds[feature]).cast("array<double>"), lambda t: t < F.col(feature)))
 
-    counts = added_up(rows.select("positive", *features), size, count, "bigint")
-    return counts if len(counts) else np.zeros((2 * len(features), size), int)
+    return added_up(rows, [below(f) for f in features], 1 + max(map(len, thresholds.values())))
 
 
 def _all(conditions) -> Column:

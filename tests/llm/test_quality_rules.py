@@ -57,6 +57,20 @@ def test_counting_sends_as_many_rows_however_many_are_labelled(spark, monkeypatc
     assert made and all(m.shape[0] == 4 and m[:2].sum() == m[2:].sum() for m in made)
 
 
+def test_counting_stays_inside_spark(spark, monkeypatch):
+    plans, counts = [], decision_list._counts
+
+    def planned(*args):
+        made = counts(*args)
+        plans.append(made._jdf.queryExecution().executedPlan().toString())
+        return made
+
+    monkeypatch.setattr(decision_list, "_counts", planned)
+    data = spark.range(900).selectExpr("id % 100 / 10D x", "1D y", "id % 100 < 20 positive", "int(id % 3) part")
+    assert decision_list.learn(data, ["x", "y"])
+    assert plans and not any(word in plan for plan in plans for word in ("Arrow", "Python", "Generate", "Expand"))
+
+
 def test_as_many_rules_as_there_are_kinds_of_junk(spark):
     # Made-up shares: twelve narrow bands of values are junk, the last one rare and extreme.
     rows = []
