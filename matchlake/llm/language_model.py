@@ -11,7 +11,8 @@ from its corpus count.
 
 Token counts, word classes and softmax all learn from every training document.
 The dictionary of frequent tokens is bounded and sent to the tasks; rare tokens
-meet their counts in a join. In each round of the softmax every task runs
+meet their counts in a join. Once the dictionary is known, every text is stored as
+places in it, so that later passes need not find its words again. In each round of the softmax every task runs
 gradient steps over its share of the documents. The tasks' weights are then
 averaged block by block in Spark, each feature's by how often a task used it, so
 what a single task has seen counts in full and only one set of weights returns.
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.text import slices, spaced_words, words_of
+from matchlake.llm.text import CHUNK_BYTES, runs, slices, spaced_words, words_of
 from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.landed import read_input
 
@@ -40,14 +41,16 @@ LEVELS = 6
 CLASSES = 1 << LEVELS
 OTHER, RARE = CLASSES - 2, CLASSES - 1
 FEATURE_BITS = 14
-FEATURES = 1 << FEATURE_BITS  # rows of weights, one weight in each for every node
+FEATURES = 1 << FEATURE_BITS  # weights of every node
 BLOCK = 32  # features whose weights are averaged together
 END = np.uint64(1)
 
-# Inner nodes from the root (1) to each class, and the half taken there: 1 for the lower classes, -1 for the upper.
-_LEVEL = np.arange(LEVELS)
-_CLASS = np.arange(CLASSES)[:, None]
+# By level from the root (node 1): the inner node above each class, where the node's weights start,
+# and the half taken there: 1 for the lower classes, -1 for the upper.
+_LEVEL = np.arange(LEVELS)[:, None]
+_CLASS = np.arange(CLASSES)
 NODES = (1 << _LEVEL) + (_CLASS >> (LEVELS - _LEVEL))
+STARTS = NODES * FEATURES
 HALVES = (1 - 2 * ((_CLASS >> (LEVELS - 1 - _LEVEL)) & 1)).astype(np.float32)
 
 # One odd factor for each kind of feature; the upper bits of the product choose the weights.
@@ -71,11 +74,17 @@ class Dictionary:
         """Row of each token, -1 for others."""
         if not len(self.hashes):
             return np.full(len(tokens), -1)
-        row = self._begin.take((tokens >> np.uint64(64 - _LEAD)).view(np.int64)).astype(np.int64)
+        row = self._begin.take((tokens >> np.uint64(64 - _LEAD)).view(np.int64), mode="clip").astype(np.int64)
         for _ in range(self._most):  # tokens with the same leading bits lie side by side
             row += self.hashes.take(row, mode="clip") < tokens
         np.minimum(row, len(self.hashes) - 1, out=row)
-        return np.where(self.hashes.take(row) == tokens, row, -1)
+        return np.where(self.hashes.take(row, mode="clip") == tokens, row, -1)
+
+    def hashes_of(self, row: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Hashes of the tokens in these rows; -1 stands for the next one of ``rare``."""
+        tokens = np.append(self.hashes, END)[row]
+        tokens[row < 0] = rare
+        return tokens
 
     def classes_of(self, row: np.ndarray) -> np.ndarray:
         """Class of the tokens in these rows; -1 stands for rare ones."""
@@ -90,7 +99,7 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features_of(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Feature rows before each token, by kind: the last word, the last two, and single words further back."""
+    """Features before each token, by kind: the last word, the last two, and single words further back."""
     back = np.zeros((3, len(tokens)), dtype=np.uint64)
     for n in range(1, min(4, len(tokens))):
         np.multiply(tokens[:-n], text[n:] == text[:-n], out=back[n - 1, n:])
@@ -109,39 +118,47 @@ def corpus_odds(counts: np.ndarray) -> np.ndarray:
     return odds
 
 
-def _margins(weights: np.ndarray, odds: np.ndarray, at: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log odds of the half that each token takes at its nodes; ``at`` has the weights of each kind of feature."""
-    margins = odds.take(NODES.take(target, axis=0))
+def _margins(weights: np.ndarray, odds: np.ndarray, features: np.ndarray, target: np.ndarray,
+             level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """On one level of the tree: places of each token's weights, the half that it takes, and the log odds of that half."""
+    at = features + STARTS[level].take(target, mode="clip")
+    half = HALVES[level].take(target, mode="clip")
+    margins = odds.take(NODES[level]).take(target, mode="clip")
     for kind in at:
-        margins += weights.take(kind)
-    margins *= HALVES.take(target, axis=0)
-    return margins
-
-
-def _weights_at(features: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return features[:, :, None] * CLASSES + NODES.take(target, axis=0)
+        margins += weights.take(kind, mode="clip")
+    margins *= half
+    return at, half, margins
 
 
 def log_odds(weights: np.ndarray, odds: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log probability of each token's class."""
-    found = []
-    for low in range(0, len(target), STEP_TOKENS):
-        own, taken = features[:, low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
-        margins = _margins(weights, odds, _weights_at(own, taken), taken)
-        found.append(-np.log1p(np.exp(np.minimum(-margins, 80))).sum(1))
-    return np.concatenate(found) if found else np.zeros(0)
+    found = np.zeros(len(target), dtype=np.float32)
+    for level in range(LEVELS):
+        for low in range(0, len(target), STEP_TOKENS):
+            step = slice(low, low + STEP_TOKENS)
+            _, _, margins = _margins(weights, odds, features[:, step], target[step], level)
+            found[step] -= np.log1p(np.exp(np.minimum(-margins, 80)))
+    return found
 
 
 def _fit(weights: np.ndarray, used: np.ndarray, odds: np.ndarray, features: np.ndarray, target: np.ndarray,
          rate: float = RATE) -> None:
-    """Gradient steps over the tokens in order, with a rate per feature that falls with its use."""
+    """Gradient steps over the tokens in order, with a rate per feature that falls with its use.
+
+    Levels of the tree share no weights, so each takes all its steps before the next one:
+    its weights then stay in the processor's cache.
+    """
+    steps = []
     for low in range(0, len(target), STEP_TOKENS):
-        own, taken = features[:, low:low + STEP_TOKENS], target[low:low + STEP_TOKENS]
-        at = _weights_at(own, taken)
-        slope = HALVES.take(taken, axis=0) / (1 + np.exp(np.minimum(_margins(weights, odds, at, taken), 80)))
+        own = np.ascontiguousarray(features[:, low:low + STEP_TOKENS])
         used += np.bincount(own.ravel(), minlength=FEATURES)
-        rates = (rate / np.sqrt(used.take(own))).astype(np.float32)
-        np.add.at(weights, at.ravel(), (rates[:, :, None] * slope).ravel())
+        rates = (rate / np.sqrt(used.take(own, mode="clip"))).astype(np.float32)
+        steps.append((own, target[low:low + STEP_TOKENS], rates))
+    for level in range(LEVELS):
+        for own, taken, rates in steps:
+            at, half, margins = _margins(weights, odds, own, taken, level)
+            slope = half / (1 + np.exp(np.minimum(margins, 80)))
+            np.add.at(weights, at.ravel(), (rates * slope).ravel())
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,37 +194,75 @@ def _least_count(counts: DataFrame) -> int:
     return least
 
 
-def _dictionary(counts: DataFrame, docs: DataFrame) -> Dictionary:
-    """The most frequent tokens; classes come from what they follow in ``docs`` (text)."""
-    top = counts.filter(F.col("n") >= _least_count(counts)).toPandas().sort_values(["n", "token"], ascending=[False, True])
-    by_count = top["token"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(by_count)
-    hashes, counted = by_count[order], top["n"].to_numpy(dtype=np.int64)[order]
-    rank = np.argsort(order)  # row of the n-th most frequent token
-    single = np.full(len(hashes) + 1, -1)
-    single[rank[:SINGLE]] = np.arange(min(SINGLE, len(hashes)))
-    words = Dictionary(hashes, counted, np.zeros(len(hashes), dtype=np.int64))
+def _frequent(counts: DataFrame) -> Dictionary:
+    """The most frequent tokens, all in the first class."""
+    top = counts.filter(F.col("n") >= _least_count(counts)).toPandas()
+    hashes = top["token"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Dictionary(hashes[order], top["n"].to_numpy(dtype=np.int64)[order], np.zeros(len(hashes), dtype=np.int64))
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _encode(docs: DataFrame, words: Dictionary) -> DataFrame:
+    """(row, doc_id, size, tokens, rare) for ``docs`` (doc_id, text), stored; ``size`` is in characters.
+
+    ``tokens`` has the dictionary row of each token as 32-bit integers, -1 for rare ones, whose hashes are in ``rare``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for low, high in slices(texts, 8 << 20):
+            texts = batch.column(2).to_pylist()
+            for low, high in slices(texts):
+                many = high - low
                 tokens, text = tokens_of(texts[low:high])
-                row = words.find(tokens)
+                row = shared.value.find(tokens)
+                left = row < 0
+                ends = (4 * np.searchsorted(text, np.arange(many + 1))).astype(np.int32)
+                begin = np.searchsorted(text[left], np.arange(many + 1))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(low, many), batch.column(1).slice(low, many),
+                    pa.array([len(t or "") for t in texts[low:high]], pa.int64()),
+                    pa.Array.from_buffers(pa.binary(), many, [None, pa.py_buffer(ends), pa.py_buffer(row.astype(np.int32))]),
+                    pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(tokens[left].view(np.int64)))],
+                    names=["row", "doc_id", "size", "tokens", "rare"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+            .mapInArrow(run, f"row long, doc_id {kind}, size long, tokens binary, rare array<long>").checkpoint())
+
+
+def _parts(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Cuts a batch of stored texts into runs of texts: (texts, dictionary row and text of each token, rare hashes)."""
+    stored = batch.column("tokens").to_pylist()
+    for low, high in runs(batch.column("size").to_pylist(), limit):
+        row = np.frombuffer(b"".join(stored[low:high]), dtype=np.int32).astype(np.int64)
+        text = np.repeat(np.arange(high - low), [len(t) // 4 for t in stored[low:high]])
+        rare = batch.column("rare").slice(low, high - low).flatten().to_numpy().view(np.uint64)
+        yield slice(low, high), row, text, rare
+
+
+def _classified(words: Dictionary, texts: DataFrame) -> Dictionary:
+    """The dictionary with classes that come from what its tokens follow in the stored ``texts``."""
+    single = np.full(len(words.hashes) + 1, -1)
+    most = np.lexsort((words.hashes.view(np.int64), -words.counts))[:SINGLE]
+    single[most] = np.arange(len(most))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, row, text, _ in _parts(batch, 8 << 20):
                 before = single[row[:-1]]
                 used = (before >= 0) & (row[1:] >= 0) & (text[1:] == text[:-1])
                 pair, n = np.unique(row[1:][used] * SINGLE + before[used], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
 
     # Each token's most frequent predecessor is chosen before anything is gathered.
-    pairs = docs.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = texts.select("size", "tokens", "rare").mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     before = F.col("pair") % SINGLE
     chosen = (pairs.groupBy(F.expr(f"pair div {SINGLE}").alias("token")).agg(F.max(F.struct("n", before.alias("before")))["before"].alias("before"))
               .toPandas())
-    classes = np.full(len(hashes), OTHER)
+    classes = np.full(len(words.hashes), OTHER)
     classes[chosen["token"].to_numpy(dtype=np.int64)] = SINGLE + chosen["before"].to_numpy(dtype=np.int64)
-    classes = np.where(single[:-1] >= 0, single[:-1], classes)
-    return Dictionary(hashes, counted, classes)
+    return Dictionary(words.hashes, words.counts, np.where(single[:-1] >= 0, single[:-1], classes))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,41 +272,39 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, weights, used in zip(*(c.to_pylist() for c in batch.columns)):
             n = np.frombuffer(used, dtype=np.float32).astype(np.float64)
-            part = np.frombuffer(weights, dtype=np.float32).reshape(len(n), CLASSES) * n[:, None]
+            part = np.frombuffer(weights, dtype=np.float32).reshape(CLASSES, len(n)) * n
             total[block] = total.get(block, 0) + part
             uses[block] = uses.get(block, 0) + n
-    means = [(total[b] / np.maximum(uses[b], 1)[:, None]).astype(np.float32).tobytes() for b in total]
+    means = [(total[b] / np.maximum(uses[b], 1)).astype(np.float32).tobytes() for b in total]
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(means, pa.binary())], names=["block", "weights"])
 
 
-def _train(docs: DataFrame, words: Dictionary, odds: np.ndarray) -> np.ndarray:
-    """Softmax weights after ROUNDS passes over ``docs`` (text), each from the last one's mean."""
-    spark = docs.sparkSession
+def _train(texts: DataFrame, words: Dictionary, odds: np.ndarray) -> np.ndarray:
+    """Softmax weights after ROUNDS passes over the stored ``texts``, each from the last one's mean."""
+    spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(words)
-    weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
+    weights = np.zeros((CLASSES, FEATURES), dtype=np.float32)
     for n in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def fit(batches: Iterator[pa.RecordBatch], rate: float = RATE / (n + 1)) -> Iterator[pa.RecordBatch]:
             own, used = start.value.copy(), np.ones(FEATURES)
             for batch in batches:
-                texts = batch.column(0).to_pylist()
-                for low, high in slices(texts):
-                    tokens, text = tokens_of(texts[low:high])
-                    kind = shared.value.classes_of(shared.value.find(tokens))
-                    _fit(own.reshape(-1), used, odds, features_of(tokens, text), kind, rate)
+                for _, row, text, rare in _parts(batch):
+                    features = features_of(shared.value.hashes_of(row, rare), text)
+                    _fit(own.reshape(-1), used, odds, features, shared.value.classes_of(row), rate)
             seen = (used - 1).astype(np.float32)
             blocks = [b for b in range(0, FEATURES, BLOCK) if seen[b:b + BLOCK].any()]
             yield pa.RecordBatch.from_arrays([
-                pa.array([b // BLOCK for b in blocks], pa.int32()), pa.array([own[b:b + BLOCK].tobytes() for b in blocks], pa.binary()),
+                pa.array([b // BLOCK for b in blocks], pa.int32()), pa.array([own[:, b:b + BLOCK].tobytes() for b in blocks], pa.binary()),
                 pa.array([seen[b:b + BLOCK].tobytes() for b in blocks], pa.binary())], names=["block", "weights", "used"])
 
-        means = (docs.mapInArrow(fit, "block int, weights binary, used binary").repartition("block")
+        means = (texts.select("size", "tokens", "rare").mapInArrow(fit, "block int, weights binary, used binary").repartition("block")
                  .mapInArrow(_average, "block int, weights binary"))
         weights = weights.copy()
         for r in means.collect():
-            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(-1, CLASSES)
-            weights[r["block"] * BLOCK:r["block"] * BLOCK + len(part)] = part
+            part = np.frombuffer(r["weights"], dtype=np.float32).reshape(CLASSES, -1)
+            weights[:, r["block"] * BLOCK:(r["block"] + 1) * BLOCK] = part
         start.unpersist()
     return weights
 
@@ -267,47 +320,42 @@ def score(docs: DataFrame) -> DataFrame:
     known = docs.filter(~held_out(F.col("doc_id")))
     counts = token_counts(known).checkpoint()
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = _dictionary(counts, known.select("text"))
+    words = _frequent(counts)
+    texts = _encode(docs, words)
+    training = texts.filter(~held_out(F.col("doc_id")))
+    words = _classified(words, training)
     in_class = np.bincount(words.classes, words.counts, CLASSES)
     in_class[RARE] = n - words.counts.sum()
     odds = corpus_odds(in_class)
-    weights = _train(known.select("text"), words, odds)
+    weights = _train(training, words, odds)
     rare_mass = float(np.log10(n - words.counts.sum() + v - len(words.hashes) + 1))
     shared = docs.sparkSession.sparkContext.broadcast((words, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, weights = shared.value
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            for low, high in slices(texts):
-                many = high - low
-                tokens, text = tokens_of(texts[low:high])
-                row = words.find(tokens)
+            for part, row, text, rare in _parts(batch):
+                many = part.stop - part.start
                 found = row >= 0
-                kind = words.classes_of(row)
-                score = log_odds(weights, odds, features_of(tokens, text), kind) / np.log(10)
-                inside = np.zeros(len(tokens))
+                features = features_of(words.hashes_of(row, rare), text)
+                score = log_odds(weights, odds, features, words.classes_of(row)) / np.log(10)
+                inside = np.zeros(len(row))
                 inside[found] = words.share[row[found]]
                 inside[~found] = -rare_mass
-                plain = np.zeros(len(tokens))
+                plain = np.zeros(len(row))
                 plain[found] = np.log10(words.counts[row[found]] + 1)
-                left = tokens[~found].view(np.int64)
-                begin = np.searchsorted(text[~found], np.arange(many + 1))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(low, many), batch.column(1).slice(low, many),
+                    batch.column("row").slice(part.start, many), batch.column("doc_id").slice(part.start, many),
                     pa.array(np.bincount(text, minlength=many)), pa.array(np.bincount(text[found], minlength=many)),
-                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, score + inside, many)),
-                    pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(left))],
-                    names=["row", "doc_id", "n_tokens", "n_known", "plain", "score", "rare"])
+                    pa.array(np.bincount(text, plain, many)), pa.array(np.bincount(text, score + inside, many))],
+                    names=["row", "doc_id", "n_tokens", "n_known", "plain", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-            .mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_known long, plain double, score double, rare array<long>")
-            .checkpoint())
-    rare = (rows.select("row", F.explode("rare").alias("token")).join(counts, "token")
+    rows = texts.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_known long, plain double, score double")
+    rare = (texts.select("row", F.explode("rare").alias("token")).join(counts, "token")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
     more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", (F.col("n_known") + more).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
         (F.col("plain") + gain - F.col("n_tokens") * F.lit(float(np.log10(n + v + 1)))).alias("base_score"),

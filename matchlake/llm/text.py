@@ -3,7 +3,8 @@
 A batch of texts becomes one byte buffer. Word borders come from a byte table,
 and every word gets a 64-bit polynomial hash of its bytes from one running sum,
 so the cost per byte is a few vector operations and no Python object is made
-per word.
+per word. Lookups whose places are always in range use the mode "clip", which numpy
+runs about twice as fast as its default.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 # Bytes of text handled at once inside a task; bounds the working arrays.
 CHUNK_BYTES = 1 << 20
+# Bytes hashed at once; the working arrays stay in the processor's cache.
+HASH_BYTES = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INV = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -72,13 +75,13 @@ def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     at = 0
     while at < len(start):
         low = int(start[at])
-        to = max(at + 1, int(np.searchsorted(end, low + CHUNK_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(end, low + HASH_BYTES, side="right")))
         high = int(end[to - 1])
-        up, down = _powers(max(CHUNK_BYTES, 1 << (high - low).bit_length()))
+        up, down = _powers(max(HASH_BYTES, 1 << (high - low).bit_length()))
         run = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODE[data[low:high]] * up[: high - low], out=run[1:])
+        np.cumsum(_BYTE_CODE.take(data[low:high], mode="clip") * up[: high - low], out=run[1:])
         s, e = start[at:to] - low, end[at:to] - low
-        out[at:to] = (run[e] - run[s]) * down[s] + (e - s).astype(np.uint64)
+        out[at:to] = (run.take(e, mode="clip") - run.take(s, mode="clip")) * down.take(s, mode="clip") + (e - s).astype(np.uint64)
         at = to
     return mix64(out)
 
@@ -86,28 +89,33 @@ def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def words_of(texts: Sequence[str | None], table: np.ndarray, lower: bool = True) -> Words:
     """The words of every text (null: none); ``lower`` maps A-Z to a-z first."""
     coded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n".join(coded) + b"\n", dtype=np.uint8)
+    joined = b"\n".join(coded) + b"\n"
     if lower:
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = np.concatenate([[False], table[data]])
+        joined = joined.lower()
+    inside = np.frombuffer(b"\0" + joined.translate(table.tobytes()), dtype=bool)
     edge = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edge[0::2], edge[1::2]
     begins = np.cumsum([0] + [len(c) + 1 for c in coded])
-    text = np.searchsorted(begins, start, side="right") - 1
+    text = np.repeat(np.arange(len(coded)), np.diff(np.searchsorted(start, begins)))
+    data = np.frombuffer(joined, dtype=np.uint8)
     return Words(_span_hashes(data, start, end), text, start, end, data)
 
 
-def slices(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Cuts a batch into runs of texts of about ``limit`` characters; a text is never cut."""
+def runs(sizes: Sequence[int], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cuts a sequence into runs whose sizes add up to about ``limit``; a single item may be larger."""
     low = total = 0
-    for i, t in enumerate(texts):
-        size = len(t or "")
+    for i, size in enumerate(sizes):
         if i > low and total + size > limit:
             yield low, i
             low, total = i, 0
         total += size
-    if low < len(texts):
-        yield low, len(texts)
+    if low < len(sizes):
+        yield low, len(sizes)
+
+
+def slices(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cuts a batch into runs of texts of about ``limit`` characters; a text is never cut."""
+    return runs([len(t or "") for t in texts], limit)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,8 +1,10 @@
 import collections
 import math
 import random
+import uuid
 import zlib
 
+import numpy as np
 import pytest
 
 from matchlake.llm import language_model
@@ -48,3 +50,44 @@ def test_a_single_document_of_many_teaches_its_word_order(documents):
 
 def test_empty_table(documents):
     assert language_model.score(documents([])).count() == 0
+
+
+def test_gradient_steps_equal_a_plain_loop_over_nodes():
+    rng = np.random.default_rng(5)
+    many = language_model.STEP_TOKENS + 300  # two steps
+    features = rng.integers(0, 50, (4, many))
+    target = rng.integers(0, language_model.CLASSES, many)
+    odds = language_model.corpus_odds(np.bincount(target, minlength=language_model.CLASSES))
+    weights = np.zeros((language_model.CLASSES, language_model.FEATURES), dtype=np.float32)
+    language_model._fit(weights.reshape(-1), np.ones(language_model.FEATURES), odds, features, target)
+    plain, used = collections.Counter(), collections.Counter()
+    for step in (range(language_model.STEP_TOKENS), range(language_model.STEP_TOKENS, many)):
+        used.update(int(f) for i in step for f in features[:, i])
+        change = collections.Counter()
+        for i in step:
+            place = int(target[i]) + language_model.CLASSES  # leaves follow the inner nodes
+            while place > 1:
+                node, half = place // 2, 1 - 2 * (place % 2)
+                margin = half * (odds[node] + sum(plain[node, int(f)] for f in features[:, i]))
+                for f in features[:, i]:
+                    change[node, int(f)] += language_model.RATE / math.sqrt(1 + used[int(f)]) * half / (1 + math.exp(margin))
+                place = node
+        for at, value in change.items():
+            plain[at] += value
+    assert all(weights[at] == pytest.approx(value, abs=1e-3) for at, value in plain.items())
+    assert np.count_nonzero(weights) <= len(plain)
+
+
+def test_each_text_is_split_into_words_at_most_twice(documents, monkeypatch, tmp_path):
+    # Made-up text. Every call leaves a file, since tasks run in other processes.
+    find = language_model.tokens_of
+
+    def noted(texts):
+        for t in texts:
+            (tmp_path / f"{t.split()[0]}-{uuid.uuid4().hex}").touch()
+        return find(texts)
+
+    monkeypatch.setattr(language_model, "tokens_of", noted)
+    language_model.score(documents([(i, f"t{i} some words", "s") for i in range(20)])).collect()
+    calls = collections.Counter(p.name.split("-")[0] for p in tmp_path.iterdir())
+    assert len(calls) == 20 and max(calls.values()) == 2  # for the counts and for the stored text
